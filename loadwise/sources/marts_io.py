@@ -44,26 +44,34 @@ def date_range(start, end) -> list[date]:
     return [lo + timedelta(days=i) for i in range((hi - lo).days + 1)]
 
 
-def refresh_range(path: str, fresh: DataFrame, column: str, start, end) -> dict:
-    """Replace the inclusive date range ``[start, end]`` of the table at ``path`` with ``fresh``.
+def refresh_dates(path: str, fresh: DataFrame, column: str, dates) -> dict:
+    """Replace the listed dates of the date-partitioned table at ``path`` with the rows of ``fresh``.
 
-    Rows of ``fresh`` outside the range are ignored. Range dates with new rows
-    are rewritten by dynamic partition overwrite; range dates without new rows
-    are cleared by overwriting their partition with no rows. Other partitions
-    are not touched. Returns the number of rows written and the dates cleared.
+    Rows of ``fresh`` on other dates are ignored. Dates with new rows are
+    rewritten by dynamic partition overwrite; dates without new rows are
+    cleared by overwriting their partition with no rows. No other partition is
+    touched. Returns the number of rows written and the dates cleared.
     """
     spark = fresh.sparkSession
-    days = date_range(start, end)
+    days = sorted({as_date(d) for d in dates})
     if not days:
         return {"written": 0, "cleared": []}
-    in_range = fresh.where(F.col(column).between(F.lit(days[0]), F.lit(days[-1])))
-    staged = in_range.repartition(column)
-    # One count per range date, so at most as many rows as the range has days.
-    per_day = {r[0]: r[1] for r in in_range.groupBy(column).count().collect()}
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(column).parquet(path))
-    empty = spark.createDataFrame([], in_range.drop(column).schema)
+    selected = fresh.where(F.col(column).isin(days))
+    # One count per listed date, so at most as many rows as dates.
+    per_day = {r[0]: r[1] for r in selected.groupBy(column).count().collect()}
+    if per_day:
+        (selected.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(column).parquet(path))
+    empty = spark.createDataFrame([], selected.drop(column).schema)
     cleared = [d for d in days if d not in per_day]
     for d in cleared:
         empty.write.mode("overwrite").parquet(f"{path}/{column}={d.isoformat()}")
     return {"written": sum(per_day.values()), "cleared": cleared}
+
+
+def refresh_range(path: str, fresh: DataFrame, column: str, start, end) -> dict:
+    """Replace the inclusive date range ``[start, end]`` of the table at ``path`` with ``fresh``.
+
+    Range dates without new rows are cleared, even if the table had rows there.
+    """
+    return refresh_dates(path, fresh, column, date_range(start, end))
