@@ -87,7 +87,7 @@ def daily_run(store: RawStore, warehouse: Warehouse, subjects: DataFrame, fetch_
     spark = store.spark
     before = {feed: store.feed(feed).drop("feed") for feed in FEEDS}
     after = ingest.apply_batch(before, fetch_log, api_pages, run_end)
-    touched = ingest.touched_dates({f: before[f].select("subject_id", "name", "raw") for f in FEEDS}, after.feeds)
+    touched = ingest.touched_dates(before, after.feeds, parts=ingest.batch_partitions(after))
     per_feed: dict[str, list] = {feed: [] for feed in FEEDS}
     for r in touched.select("feed", "activity_date").distinct().collect():
         per_feed[r.feed].append(r.activity_date)

@@ -1,112 +1,115 @@
 """The daily steps mart maintained from a stream of appended raw step rows.
 
 Rows may arrive in any order and any split into micro-batches; the result
-always equals the batch mart over every row seen so far. Platform filter and
-parsing run on the JVM per micro-batch. Deduplication needs memory of every
-point already seen, so it is keyed state: per subject and local date, the
-winning (smallest) raw text of each start-time text, kept in Spark's state
-store and checkpointed with the stream's offsets. Each changed day emits its
-new total, and a ``foreachBatch`` sink upserts those totals into the mart's
-date partitions; replaying a micro-batch after a restart writes the same rows.
+always equals the batch mart over every row seen so far. Deduplication needs
+memory of every point seen before, so the stream keeps its state in a table:
+the winning (smallest) raw text of each subject and start-time text, with its
+local date and step count, partitioned by local date. Each micro-batch:
+
+1. filters and parses its rows on the JVM and keeps the best row per key;
+2. merges them with the stored winners of the dates it touches (a ``min``
+   over both, so merging the same rows twice changes nothing);
+3. rewrites those date partitions of the winners table and recomputes the
+   mart's rows of those dates from them.
+
+Offsets live in the stream's checkpoint, and every write replaces whole date
+partitions with values that depend only on the rows seen, so a micro-batch
+replayed after a stop or crash writes exactly the same files.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loadwise.functions.dates import DEFAULT_TZ, local_date, to_instant
+from loadwise.operators.dedup import keep_first
 from loadwise.plans.staging import PRIMARY_PLATFORM
-from loadwise.sources.raw_store import path_exists
+from loadwise.session import new_location
+from loadwise.sources.marts_io import refresh_dates
+from loadwise.sources.raw_store import path_exists, remove_own_folder
 from loadwise.sources.tables import RAW_SCHEMA
 
-# Ship the state function with the query instead of requiring the package on every worker.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 MART_SCHEMA = "subject_id bigint, activity_date date, steps bigint"
-_STATE_SCHEMA = "starts array<string>, raws array<string>, steps array<bigint>"
-_INPUT_COLUMNS = ["subject_id", "activity_date", "start_text", "raw", "steps"]
+WINNERS_SCHEMA = "subject_id bigint, start_text string, raw string, steps bigint, activity_date date"
 
 
 def candidate_rows(raw_rows: DataFrame, tz: str = DEFAULT_TZ, platform: str = PRIMARY_PLATFORM) -> DataFrame:
-    """Primary-platform step rows with a start time, keyed for the day state."""
+    """Primary-platform step rows with a start time: ``subject_id, start_text, raw, steps, activity_date``."""
     head = F.from_json("raw", "dataSource struct<platform string>, steps struct<count string, interval struct<startTime string>>")
     parsed = raw_rows.select("subject_id", "raw", head.alias("h"))
     start = F.col("h.steps.interval.startTime")
     return parsed.where((F.col("h.dataSource.platform") == platform) & start.isNotNull()).select(
-        "subject_id", local_date(to_instant(start), tz).alias("activity_date"), start.alias("start_text"), "raw",
-        F.col("h.steps.count").cast("bigint").alias("steps"))
-
-
-def _merge_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    frames = list(batches)
-    if state.exists:
-        starts, raws, steps = state.get
-        frames.append(pd.DataFrame({"start_text": list(starts), "raw": list(raws), "steps": list(steps)}))
-    rows = pd.concat([f[["start_text", "raw", "steps"]] for f in frames], ignore_index=True)
-    winners = rows.sort_values(["start_text", "raw"], kind="mergesort").drop_duplicates("start_text", keep="first")
-    counts = pd.to_numeric(winners["steps"], errors="coerce")
-    total = int(counts.sum()) if counts.notna().any() else None
-    state.update((winners["start_text"].tolist(), winners["raw"].tolist(),
-                  [None if pd.isna(v) else int(v) for v in winners["steps"]]))
-    yield pd.DataFrame({"subject_id": [key[0]], "activity_date": [key[1]],
-                        "steps": pd.array([total], dtype="Int64")})
-
-
-def day_totals(candidates: DataFrame) -> DataFrame:
-    """Streaming: the current step total of every subject and local date changed by a micro-batch."""
-    return candidates.groupBy("subject_id", "activity_date").applyInPandasWithState(
-        _merge_day, MART_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def upsert_days(spark: SparkSession, mart_path: str, updates: DataFrame) -> None:
-    """Replace the rows of the updated subject-days in the date-partitioned mart at ``mart_path``."""
-    days = [r[0] for r in updates.select("activity_date").distinct().collect()]
+        "subject_id", start.alias("start_text"), "raw", F.col("h.steps.count").cast("bigint").alias("steps"),
+        local_date(to_instant(start), tz).alias("activity_date"))
+
+
+def _best(rows: DataFrame) -> DataFrame:
+    return keep_first(rows, ["subject_id", "start_text"], [F.col("raw")], ["raw", "steps", "activity_date"])
+
+
+def _on_dates(days: list) -> F.Column:
+    cond = F.col("activity_date").isin([d for d in days if d is not None])
+    if any(d is None for d in days):
+        cond = cond | F.col("activity_date").isNull()
+    return cond
+
+
+def apply_micro_batch(spark: SparkSession, batch: DataFrame, winners_path: str, mart_path: str, tz: str = DEFAULT_TZ) -> None:
+    """Merge one micro-batch of raw step rows into the winners table and refresh the mart's touched dates."""
+    fresh = _best(candidate_rows(batch, tz))
+    staged_new = new_location(spark, "steps-candidates")
+    fresh.write.mode("overwrite").parquet(staged_new)
+    fresh = spark.read.schema(WINNERS_SCHEMA).parquet(staged_new)
+    # Local dates of one micro-batch: bounded by the span of dates the feed covers.
+    days = [r[0] for r in fresh.select("activity_date").distinct().collect()]
     if not days:
+        remove_own_folder(spark, staged_new)
         return
-    on_days = F.col("activity_date").isin([d for d in days if d is not None])
-    if any(d is None for d in days):
-        on_days = on_days | F.col("activity_date").isNull()
-    current = (spark.read.schema(MART_SCHEMA).parquet(mart_path).where(on_days)
-               if path_exists(spark, mart_path) else spark.createDataFrame([], MART_SCHEMA))
-    keep = current.join(updates, [current["subject_id"] == updates["subject_id"],
-                                  current["activity_date"].eqNullSafe(updates["activity_date"])], "left_anti")
-    merged = keep.unionByName(updates.select("subject_id", "activity_date", "steps"))
-    staging = f"{mart_path}.staging"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.schema(MART_SCHEMA).parquet(staging).repartition("activity_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("activity_date").parquet(mart_path))
-
-
-def start_steps_daily(spark: SparkSession, source: str, mart_path: str, checkpoint: str,
+    if path_exists(spark, winners_path):
+        stored = spark.read.schema(WINNERS_SCHEMA).parquet(winners_path).where(_on_dates(days))
+        merged = _best(stored.unionByName(fresh))
+    else:
+        merged = fresh
+    staged = new_location(spark, "steps-winners")
+    merged.write.mode("overwrite").parquet(staged)
+    merged = spark.read.schema(WINNERS_SCHEMA).parquet(staged)
+    (merged.repartition("activity_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("activity_date").parquet(winners_path))
+    totals = merged.groupBy("subject_id", "activity_date").agg(F.sum("steps").alias("steps"))
+    known = [d for d in days if d is not None]
+    refresh_dates(mart_path, totals.where(F.col("activity_date").isNotNull()), "activity_date", known)
+    if None in days:
+        nulls = totals.where(F.col("activity_date").isNull())
+        (nulls.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("activity_date").parquet(mart_path))
+    remove_own_folder(spark, staged)
+    remove_own_folder(spark, staged_new)
+
+
+def start_steps_daily(spark: SparkSession, source: str, mart_path: str, checkpoint: str, state_path: str,
                       available_now: bool = True, max_files_per_trigger: int | None = None,
                       tz: str = DEFAULT_TZ) -> StreamingQuery:
     """Start maintaining the daily steps mart at ``mart_path`` from raw step files appended under ``source``.
 
-    ``checkpoint`` holds offsets and the deduplication state; restarting with
-    the same folder resumes where the stream stopped.
+    ``checkpoint`` holds the stream's offsets and ``state_path`` the winners
+    table; restarting with the same two folders resumes where the stream stopped.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = day_totals(candidate_rows(reader.parquet(source), tz))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_days(batch.sparkSession, mart_path, batch)
+        apply_micro_batch(batch.sparkSession, batch, state_path, mart_path, tz)
 
-    writer = totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = reader.parquet(source).writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 
 def read_mart(spark: SparkSession, mart_path: str) -> DataFrame:
+    """The maintained mart: ``subject_id, activity_date, steps``."""
     if not path_exists(spark, mart_path):
         return spark.createDataFrame([], MART_SCHEMA)
     return spark.read.schema(MART_SCHEMA).parquet(mart_path).select("subject_id", "activity_date", "steps")
