@@ -1,6 +1,7 @@
 """Schemas of the JSON data points of the three feeds.
 
-Every leaf is read as a string and cast afterwards, because numbers arrive
+The point's own ``name`` is not part of these schemas: the raw tables carry
+it as a column. Every leaf is read as a string and cast afterwards, because numbers arrive
 either quoted or bare; a string leaf keeps both spellings. Unknown fields are
 ignored and missing ones are NULL.
 """
@@ -26,7 +27,6 @@ _INTERVAL = (
 )
 
 EXERCISE_POINT = (
-    "name string, "
     "dataSource struct<platform string, application struct<packageName string>>, "
     "exercise struct<exerciseType string, displayName string, activeDuration string, "
     "updateTime string, notes string, " + _INTERVAL + ", "
@@ -35,13 +35,11 @@ EXERCISE_POINT = (
 )
 
 STEPS_POINT = (
-    "name string, "
     "dataSource struct<platform string, device struct<formFactor string>>, "
     "steps struct<count string, " + _INTERVAL + ">"
 )
 
 AZM_POINT = (
-    "name string, "
     "dataSource struct<platform string>, "
     "activeZoneMinutes struct<heartRateZone string, activeZoneMinutes string, " + _INTERVAL + ">"
 )
@@ -86,3 +84,15 @@ def point_start_text(raw: Column, feed: str) -> Column:
 def point_name(raw: Column) -> Column:
     """Top-level ``name`` of a point, NULL if absent."""
     return F.get_json_object(raw, "$.name")
+
+
+def parse_once(raw: Column, schema: str) -> Column:
+    """Generator expression giving the top-level fields of ``schema`` parsed from ``raw`` as columns.
+
+    Catalyst rewrites a ``from_json`` read through several fields into one
+    narrower parse per field, and a filter pushed below the projection parses
+    again, so a point could be parsed four times. Parsing inside a one-row
+    ``inline`` keeps it to a single parse per row. Use as
+    ``df.select(*columns, parse_once(F.col("raw"), schema))``.
+    """
+    return F.inline(F.array(F.from_json(raw, schema)))

@@ -31,8 +31,9 @@ def export_marts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write every mart in full to its own folder and return each extract's row count."""
     tables = Tables(spark, folder)
     root = new_location(spark, "extracts")
-    fresh = MartSet.from_tables(tables)
+    fresh = MartSet.from_tables(tables).persist_staging()
     written = {name: write_mart(fresh.mart(name), f"{root}/{name}") for name in DAILY_MARTS}
+    fresh.unpersist_staging()
     derived = DerivedMarts(written, tables.subjects)
     for name in ALL_MARTS:
         if name not in written:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from loadwise import SUBJECT
@@ -98,6 +99,22 @@ class MartSet:
     def strength_streak(self) -> DataFrame:
         return marts.strength_streak(self.strength_weekly, self.subjects, self.keys)
 
+    def persist_staging(self) -> "MartSet":
+        """Keep the staged frames while several marts are built from them.
+
+        Staged exercise feeds three daily marts; persisting it (memory, then
+        local disk, recomputed from lineage if an executor is lost) runs its
+        deduplicating shuffle once instead of three times.
+        """
+        for name in ("stg_exercise", "stg_steps", "stg_azm"):
+            self.__dict__[name] = getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist_staging(self) -> None:
+        for name in ("stg_exercise", "stg_steps", "stg_azm"):
+            if name in self.__dict__:
+                self.__dict__[name].unpersist()
+
     def mart(self, name: str) -> DataFrame:
         if name not in ALL_MARTS:
             raise KeyError(name)

@@ -59,8 +59,9 @@ def store_marts(store: RawStore, subjects: DataFrame) -> MartSet:
 
 def build_all(store: RawStore, subjects: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Full build: daily marts from the raw feeds, derived marts from the stored daily marts."""
-    fresh = store_marts(store, subjects)
+    fresh = store_marts(store, subjects).persist_staging()
     daily = {name: warehouse.write(name, fresh.mart(name)) for name in DAILY_MARTS}
+    fresh.unpersist_staging()
     derived = DerivedMarts(daily, subjects)
     return {**daily, **{name: warehouse.write(name, derived.mart(name)) for name in DERIVED_MARTS}}
 

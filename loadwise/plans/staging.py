@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadwise import SUBJECT
 from loadwise.functions.dates import to_instant
-from loadwise.functions.payloads import AZM_POINT, EXERCISE_POINT, STEPS_POINT
+from loadwise.functions.payloads import AZM_POINT, EXERCISE_POINT, STEPS_POINT, parse_once
 from loadwise.operators.dedup import keep_first
 
 # Steps from other platforms repeat the same walk a few milliseconds apart.
@@ -37,11 +37,10 @@ def stage_exercise(exercise_raw: DataFrame, keys: Sequence[str] = SUBJECT) -> Da
         order=[F.col("update_time").isNull(), -F.unix_micros("update_time"), F.col("raw")],
         columns=["raw"],
     )
-    p = F.from_json("raw", EXERCISE_POINT)
-    e = F.col("p.exercise")
+    e = F.col("exercise")
     m = e["metricsSummary"]
     distance_mm = m["distanceMillimeters"].cast("double")
-    return winners.select(*keys, "name", p.alias("p")).select(
+    return winners.select(*keys, "name", parse_once(F.col("raw"), EXERCISE_POINT)).select(
         *keys,
         "name",
         to_instant(e["interval"]["startTime"]).alias("start_time"),
@@ -55,7 +54,7 @@ def stage_exercise(exercise_raw: DataFrame, keys: Sequence[str] = SUBJECT) -> Da
         m["steps"].cast("bigint").alias("steps"),
         m["activeZoneMinutes"].cast("bigint").alias("active_zone_minutes"),
         e["notes"].alias("notes"),
-        F.col("p.dataSource.application.packageName").alias("source_app"),
+        F.col("dataSource.application.packageName").alias("source_app"),
     )
 
 
@@ -67,15 +66,15 @@ def stage_steps(steps_raw: DataFrame, keys: Sequence[str] = SUBJECT,
     changes the result. Two spellings of one instant stay two rows.
     """
     keys = list(keys)
-    head = F.from_json("raw", "dataSource struct<platform string>, steps struct<interval struct<startTime string>>")
+    head = parse_once(F.col("raw"), "dataSource struct<platform string>, steps struct<interval struct<startTime string>>")
     kept = (
-        steps_raw.select(*keys, "raw", head.alias("h"))
-        .where((F.col("h.dataSource.platform") == platform) & F.col("h.steps.interval.startTime").isNotNull())
-        .select(*keys, "raw", F.col("h.steps.interval.startTime").alias("start_text"))
+        steps_raw.select(*keys, "raw", head)
+        .where((F.col("dataSource.platform") == platform) & F.col("steps.interval.startTime").isNotNull())
+        .select(*keys, "raw", F.col("steps.interval.startTime").alias("start_text"))
     )
     winners = keep_first(kept, by=[*keys, "start_text"], order=[F.col("raw")], columns=["raw"])
-    s = F.from_json("raw", STEPS_POINT)["steps"]
-    return winners.select(
+    s = F.col("steps")
+    return winners.select(*keys, "start_text", parse_once(F.col("raw"), STEPS_POINT)).select(
         *keys,
         to_instant(F.col("start_text")).alias("start_time"),
         to_instant(s["interval"]["endTime"]).alias("end_time"),
@@ -97,8 +96,8 @@ def stage_azm(azm_raw: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
         head["activeZoneMinutes"]["heartRateZone"].alias("heart_rate_zone"),
     )
     winners = keep_first(keyed, by=[*keys, "start_text", "heart_rate_zone"], order=[F.col("raw")], columns=["raw"])
-    a = F.from_json("raw", AZM_POINT)["activeZoneMinutes"]
-    return winners.select(
+    a = F.col("activeZoneMinutes")
+    return winners.select(*keys, "start_text", "heart_rate_zone", parse_once(F.col("raw"), AZM_POINT)).select(
         *keys,
         to_instant(F.col("start_text")).alias("start_time"),
         to_instant(a["interval"]["endTime"]).alias("end_time"),

@@ -19,6 +19,16 @@ from loadwise.functions.dates import as_date
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
+def for_partitioned_write(df: DataFrame, *columns: str) -> DataFrame:
+    """Group rows by the partition columns for a partitioned write, in evenly sized tasks.
+
+    The ``rebalance`` hint lets adaptive execution split a busy date over
+    several tasks and merge quiet ones, so a few dates do not cap the write
+    parallelism and no task writes a file per date it happens to hold.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written table with the schema and column order of ``like``."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
@@ -30,7 +40,7 @@ def write_mart(df: DataFrame, path: str, partition_by: str | None = None) -> Dat
     With ``partition_by``, rows are grouped by that column first so each date
     partition is written by few tasks into few files.
     """
-    writer_df = df.repartition(partition_by) if partition_by else df
+    writer_df = for_partitioned_write(df, partition_by) if partition_by else df
     writer = writer_df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -60,7 +70,7 @@ def refresh_dates(path: str, fresh: DataFrame, column: str, dates) -> dict:
     # One count per listed date, so at most as many rows as dates.
     per_day = {r[0]: r[1] for r in selected.groupBy(column).count().collect()}
     if per_day:
-        (selected.repartition(column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (for_partitioned_write(selected, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(column).parquet(path))
     empty = spark.createDataFrame([], selected.drop(column).schema)
     cleared = [d for d in days if d not in per_day]

@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loadwise.functions.dates import DEFAULT_TZ, local_date, to_instant
+from loadwise.functions.payloads import parse_once
 from loadwise.operators.dedup import keep_first
 from loadwise.plans.staging import PRIMARY_PLATFORM
 from loadwise.session import new_location
-from loadwise.sources.marts_io import refresh_dates
+from loadwise.sources.marts_io import for_partitioned_write, refresh_dates
 from loadwise.sources.raw_store import path_exists, remove_own_folder
 from loadwise.sources.tables import RAW_SCHEMA
 
@@ -37,11 +38,11 @@ WINNERS_SCHEMA = "subject_id bigint, start_text string, raw string, steps bigint
 
 def candidate_rows(raw_rows: DataFrame, tz: str = DEFAULT_TZ, platform: str = PRIMARY_PLATFORM) -> DataFrame:
     """Primary-platform step rows with a start time: ``subject_id, start_text, raw, steps, activity_date``."""
-    head = F.from_json("raw", "dataSource struct<platform string>, steps struct<count string, interval struct<startTime string>>")
-    parsed = raw_rows.select("subject_id", "raw", head.alias("h"))
-    start = F.col("h.steps.interval.startTime")
-    return parsed.where((F.col("h.dataSource.platform") == platform) & start.isNotNull()).select(
-        "subject_id", start.alias("start_text"), "raw", F.col("h.steps.count").cast("bigint").alias("steps"),
+    head = parse_once(F.col("raw"), "dataSource struct<platform string>, steps struct<count string, interval struct<startTime string>>")
+    parsed = raw_rows.select("subject_id", "raw", head)
+    start = F.col("steps.interval.startTime")
+    return parsed.where((F.col("dataSource.platform") == platform) & start.isNotNull()).select(
+        "subject_id", start.alias("start_text"), "raw", F.col("steps.count").cast("bigint").alias("steps"),
         local_date(to_instant(start), tz).alias("activity_date"))
 
 
@@ -75,7 +76,7 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, winners_path: str,
     staged = new_location(spark, "steps-winners")
     merged.write.mode("overwrite").parquet(staged)
     merged = spark.read.schema(WINNERS_SCHEMA).parquet(staged)
-    (merged.repartition("activity_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (for_partitioned_write(merged, "activity_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("activity_date").parquet(winners_path))
     totals = merged.groupBy("subject_id", "activity_date").agg(F.sum("steps").alias("steps"))
     known = [d for d in days if d is not None]
