@@ -121,6 +121,17 @@ class MartSet:
         return getattr(self, name)
 
 
+def register_views(marts: MartSet, prefix: str = "") -> list[str]:
+    """Name the staged frames and the marts as temporary views for ad hoc SQL; returns the view names."""
+    names = []
+    for name in ("stg_exercise", "stg_steps", "stg_azm", *ALL_MARTS):
+        if name == "strength_streak" and marts._subjects is None:
+            continue
+        getattr(marts, name).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
 class DerivedMarts(MartSet):
     """The five derived marts over daily marts that are given (for example read from storage)."""
 

@@ -418,6 +418,16 @@ def strength_daily_recent(strength_daily: DataFrame, as_of, days: int = 90, keys
         *keys, "activity_date", "duration_minutes", "session_count")
 
 
+def local_day_range(df: DataFrame, start, end, column: str = "activity_date") -> DataFrame:
+    """Rows whose local date is in the inclusive range ``[start, end]``."""
+    return df.where(F.col(column).between(F.lit(as_date(start)), F.lit(as_date(end))))
+
+
+def ordered(df: DataFrame, *columns: str) -> DataFrame:
+    """Sort a report for display; a global sort, so apply it last and only where rows are shown."""
+    return df.orderBy(*columns)
+
+
 # ---------------------------------------------------------------- other views
 
 def steps_weekly(steps_daily: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
@@ -449,6 +459,11 @@ def acwr_zone_days(acwr: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
     return acwr.groupBy(*keys, acwr_zone(F.col("acwr")).alias("zone")).agg(F.count(F.lit(1)).alias("days"))
 
 
+def with_step_goal(steps_daily: DataFrame, goal: int = DEFAULT_STEP_GOAL) -> DataFrame:
+    """Daily steps with ``meets_goal``: the day's total reaches ``goal`` (a NULL total never does)."""
+    return steps_daily.withColumn("meets_goal", F.coalesce(F.col("steps") >= goal, F.lit(False)))
+
+
 def step_goal_days(steps_daily: DataFrame, subjects: DataFrame, default_goal: int = DEFAULT_STEP_GOAL,
                    keys: Sequence[str] = SUBJECT) -> DataFrame:
     """Per subject: the goal used, days with a step total and days meeting the goal."""

@@ -220,3 +220,18 @@ def test_array_element_texts_edges():
     assert array_element_texts('{"dataPoints":null}', "dataPoints") is None
     assert array_element_texts("not json", "dataPoints") is None
     assert array_element_texts(None, "dataPoints") is None
+
+
+def test_views_and_small_helpers(spark, data_root):
+    from loadwise.plans.build import MartSet, register_views
+    from loadwise.sources.tables import Tables
+    names = register_views(MartSet.from_tables(Tables(spark, f"{data_root}/sf0.001")), prefix="t_")
+    assert "t_acwr_daily" in names
+    n = spark.sql("SELECT count(*) FROM t_acwr_daily WHERE acwr IS NOT NULL").collect()[0][0]
+    assert n >= 0
+    steps = spark.createDataFrame([(1, D0, 10000), (1, D0 + timedelta(days=1), 9999), (1, D0 + timedelta(days=2), None)], STEPS)
+    assert [r.meets_goal for r in reports.ordered(reports.with_step_goal(steps), "activity_date").collect()] == [True, False, False]
+    assert reports.local_day_range(steps, D0, D0 + timedelta(days=1)).count() == 2
+    raw = spark.createDataFrame([(1, "a", "{}", date(2026, 4, 6)), (1, "b", "{}", date(2026, 4, 7)),
+                                 (1, "c", "{}", date(2026, 4, 10))], RAW + ", civil_date date")
+    assert [r.name for r in ingest.within_window(raw, "2026-04-10").collect()] == ["b"]
