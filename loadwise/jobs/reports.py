@@ -150,3 +150,15 @@ def acwr_zone_days_job(spark: SparkSession, folder: str) -> DataFrame:
 def step_goal_days_job(spark: SparkSession, folder: str) -> DataFrame:
     m = _m(spark, folder)
     return r.step_goal_days(m.steps_daily, m.subjects)
+
+
+def acwr_bounds_dow_job(spark: SparkSession, folder: str, week_a=WEEK_A, week_b=WEEK_B) -> DataFrame:
+    """Upper chart bound over the two compared weeks' daily ratios per subject (a missing ratio counts as 0)."""
+    m = _m(spark, folder)
+    return r.acwr_bounds_in_week(r.dow_acwr(m.acwr_daily, m.subjects, week_a, week_b))
+
+
+def steps_daily_goal_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily steps per subject with the subject's goal and whether the day met it."""
+    m = _m(spark, folder)
+    return r.steps_daily_goal(m.steps_daily, m.subjects)

@@ -248,6 +248,16 @@ SELECT ma.subject_id, ma.week_start AS week_start_a, mb.week_start AS week_start
 FROM m ma JOIN m mb ON mb.subject_id = ma.subject_id AND mb.week_start = ma.week_start - 7
 """
 
+ACWR_BOUNDS_DOW_SQL = f"""
+SELECT subject_id, greatest(max(COALESCE(acwr, 0)) * 1.1, 1.7) AS y_max FROM ({DOW_ACWR_SQL}) GROUP BY subject_id
+"""
+
+STEPS_DAILY_GOAL_SQL = f"""
+SELECT d.subject_id, d.activity_date, d.steps, CAST(COALESCE(s.step_goal, 10000) AS BIGINT) AS goal,
+  COALESCE(d.steps >= COALESCE(s.step_goal, 10000), FALSE) AS meets_goal
+FROM ({STEPS_DAILY_SQL}) d LEFT JOIN subjects s ON s.subject_id = d.subject_id
+"""
+
 REPORT_SQL = {
     "week_kpi": WEEK_KPI_SQL,
     "week_load": WEEK_LOAD_SQL,
@@ -276,4 +286,6 @@ REPORT_SQL = {
     "step_goal_days": STEP_GOAL_DAYS_SQL,
     "weekly_kpi_all_weeks": WEEKLY_KPI_ALL_WEEKS_SQL,
     "week_compare_all_weeks": WEEK_COMPARE_ALL_WEEKS_SQL,
+    "acwr_bounds_dow": ACWR_BOUNDS_DOW_SQL,
+    "steps_daily_goal": STEPS_DAILY_GOAL_SQL,
 }

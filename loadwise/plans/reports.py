@@ -464,6 +464,16 @@ def with_step_goal(steps_daily: DataFrame, goal: int = DEFAULT_STEP_GOAL) -> Dat
     return steps_daily.withColumn("meets_goal", F.coalesce(F.col("steps") >= goal, F.lit(False)))
 
 
+def steps_daily_goal(steps_daily: DataFrame, subjects: DataFrame, default_goal: int = DEFAULT_STEP_GOAL,
+                     keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """Daily steps with each subject's goal (``default_goal`` when unset) and whether the day met it."""
+    keys = list(keys)
+    goals = subjects.select(*keys, F.coalesce(F.col("step_goal"), F.lit(default_goal)).cast("bigint").alias("goal"))
+    return steps_daily.join(goals, keys, "left").select(
+        *keys, "activity_date", "steps", F.coalesce(F.col("goal"), F.lit(default_goal)).cast("bigint").alias("goal"),
+        F.coalesce(F.col("steps") >= F.col("goal"), F.lit(False)).alias("meets_goal"))
+
+
 def step_goal_days(steps_daily: DataFrame, subjects: DataFrame, default_goal: int = DEFAULT_STEP_GOAL,
                    keys: Sequence[str] = SUBJECT) -> DataFrame:
     """Per subject: the goal used, days with a step total and days meeting the goal."""
