@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwise.functions.dates import DEFAULT_TZ, local_date, to_instant
 from loadwise.functions.payloads import FEEDS
 from loadwise.plans import ingest
 from loadwise.plans.audits import not_null_report, steps_has_rows, unique_report
@@ -51,6 +52,28 @@ class Warehouse:
         return read_back(self.spark, self.table_path(name), like)
 
 
+# Point names are broadcast to narrow the exercise refresh up to this many.
+MAX_BROADCAST_POINTS = 1_000_000
+
+
+def exercise_rows_for_dates(exercise_raw: DataFrame, dates, tz: str = DEFAULT_TZ,
+                            max_broadcast: int = MAX_BROADCAST_POINTS) -> DataFrame:
+    """Every stored version of the exercise points that may win on one of ``dates``.
+
+    A point's winning version is one of its versions, so a point that wins on a
+    date has some version starting on that date. Only those points are
+    deduplicated again when a few dates are refreshed, instead of the whole
+    feed. Unnamed points share one group per subject and are kept together.
+    """
+    start = F.get_json_object("raw", "$.exercise.interval.startTime")
+    on_dates = exercise_raw.where(local_date(to_instant(start), tz).isin(list(dates)))
+    points = on_dates.select(F.col("subject_id").alias("_s"), F.col("name").alias("_n")).distinct()
+    if points.limit(max_broadcast + 1).count() <= max_broadcast:
+        points = F.broadcast(points)
+    same = (exercise_raw["subject_id"] == points["_s"]) & exercise_raw["name"].eqNullSafe(points["_n"])
+    return exercise_raw.join(points, same, "left_semi")
+
+
 def store_marts(store: RawStore, subjects: DataFrame) -> MartSet:
     """The marts over the raw feeds currently in ``store``."""
     feeds = {feed: store.feed(feed).select("subject_id", "name", "raw") for feed in FEEDS}
@@ -101,7 +124,12 @@ def daily_run(store: RawStore, warehouse: Warehouse, subjects: DataFrame, fetch_
     if failed_gate:
         log.error("freshness gate failed: %s", counts)
 
-    fresh = store_marts(store, subjects).persist_staging()
+    fresh = store_marts(store, subjects)
+    exercise_dates = sorted(per_feed["exercise"])
+    if exercise_dates:
+        narrowed = exercise_rows_for_dates(fresh.exercise_raw, exercise_dates)
+        fresh = MartSet(narrowed, fresh.steps_raw, fresh.azm_raw, subjects)
+    fresh.persist_staging()
     refreshed = {}
     for name in DAILY_MARTS:
         dates = sorted(per_feed[MART_FEED[name]])
