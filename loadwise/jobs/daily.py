@@ -7,8 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwise.jobs import AS_OF
-from loadwise.jobs.ingest import REQUIRED_DAY, RUN_END, _after_batch, _store, apply_to_store, feeds_by_name
+from loadwise.jobs.ingest import REQUIRED_DAY, RUN_END, apply_to_store, batch_after, feeds_by_name, load_raw_store
 from loadwise.plans.build import ALL_MARTS, DAILY_MARTS, DerivedMarts, MartSet
 from loadwise.plans.daily import Warehouse, build_all, daily_run
 from loadwise.session import new_location
@@ -21,7 +20,7 @@ def refresh_mart_range_job(spark: SparkSession, folder: str, start=date(2026, 2,
     tables = Tables(spark, folder)
     path = new_location(spark, "steps_daily")
     old = write_mart(MartSet.from_tables(tables).steps_daily, path, "activity_date")
-    after = feeds_by_name(_after_batch(spark, folder, RUN_END).feeds)
+    after = feeds_by_name(batch_after(spark, folder, RUN_END).feeds)
     fresh = MartSet(after["exercise"], after["steps"], after["active_zone_minutes"]).steps_daily
     refresh_range(path, fresh, "activity_date", start, end)
     return read_back(spark, path, old)
@@ -49,7 +48,7 @@ def export_marts_job(spark: SparkSession, folder: str) -> DataFrame:
 def daily_refresh_job(spark: SparkSession, folder: str, run_end=RUN_END, expected_date=REQUIRED_DAY) -> DataFrame:
     """The daily run over marts already built from the given raw feeds; returns the ratio mart after it."""
     tables = Tables(spark, folder)
-    store = _store(spark, folder)
+    store = load_raw_store(spark, folder)
     warehouse = Warehouse(spark, new_location(spark, "warehouse"))
     build_all(store, tables.subjects, warehouse)
     report = daily_run(store, warehouse, tables.subjects, tables.fetch_log, tables.api_pages, run_end,

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the ingest jobs at their default run dates."""
 
-from loadwise.jobs.ingest import REPLACE_END, REPLACE_START, REQUIRED_DAY, RUN_END
+from loadwise.jobs.ingest import REPLACE_END, REPLACE_START, REQUIRED_DAY
 
 _ROOT = "CASE feed WHEN 'exercise' THEN 'exercise' WHEN 'steps' THEN 'steps' ELSE 'activeZoneMinutes' END"
 

@@ -3,8 +3,7 @@
 from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_spark
-from loadwise.functions.payloads import FEEDS
-from loadwise.jobs.ingest import RUN_END, REQUIRED_DAY, _store, apply_to_store
+from loadwise.jobs.ingest import RUN_END, REQUIRED_DAY, load_raw_store, apply_to_store
 from loadwise.operators import quality as q
 from loadwise.plans.build import ALL_MARTS, MartSet
 from loadwise.plans.daily import Warehouse, build_all, daily_run, store_marts
@@ -15,7 +14,7 @@ from loadwise.sources.tables import Tables
 def test_replaying_a_batch_changes_nothing(spark, data_root):
     folder = f"{data_root}/sf0.001"
     t = Tables(spark, folder)
-    store = _store(spark, folder)
+    store = load_raw_store(spark, folder)
     apply_to_store(store, t.fetch_log, t.api_pages, RUN_END)
     once = rows_of_spark(store.read().drop("loaded_at"))
     apply_to_store(store, t.fetch_log, t.api_pages, RUN_END)
@@ -25,7 +24,7 @@ def test_replaying_a_batch_changes_nothing(spark, data_root):
 def test_daily_run_equals_full_rebuild(spark, data_root):
     folder = f"{data_root}/odd"
     t = Tables(spark, folder)
-    store = _store(spark, folder)
+    store = load_raw_store(spark, folder)
     wh = Warehouse(spark, new_location(spark, "warehouse"))
     build_all(store, t.subjects, wh)
     report = daily_run(store, wh, t.subjects, t.fetch_log, t.api_pages, RUN_END, REQUIRED_DAY, apply_to_store)
