@@ -19,3 +19,24 @@ def round_half_away(x: Column, places: int) -> Column:
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double; NULL for a zero or NULL divisor."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
+
+
+# Decimal type that order_free_sum adds in: 26 integer and 12 fractional digits.
+EXACT_SUM_TYPE = "decimal(38,12)"
+
+
+def order_free_sum(x: Column) -> Column:
+    """Sum of a double column whose result does not depend on the order rows arrive in.
+
+    Adding doubles is not associative, so a plain ``sum`` can change in its
+    last bits with the partitioning or shuffle order, and two builds of the
+    same data would no longer compare equal. Each value is rounded to 12
+    decimals and added exactly as a decimal; the total is cast back to double.
+    If a value does not fit (NaN, infinite or beyond 1e26) or the total
+    overflows, the plain double sum is returned instead. NULLs are skipped; a
+    sum over only NULLs is NULL.
+    """
+    exact = x.try_cast(EXACT_SUM_TYPE)
+    total = F.try_sum(exact)
+    fits = F.count(x) == F.count(exact)
+    return F.when(fits & total.isNotNull(), total.cast("double")).otherwise(F.sum(x))

@@ -15,6 +15,7 @@ from loadwise.jobs.marts_sql import (
     STEPS_DAILY_SQL,
     STRENGTH_DAILY_SQL,
     STRENGTH_WEEKLY_SQL,
+    order_free_sum_sql,
 )
 from loadwise.jobs.reports import WEEK_A, WEEK_B
 
@@ -191,7 +192,7 @@ STEPS_RECENT_SQL = f"SELECT * FROM ({STEPS_DAILY_SQL}) WHERE activity_date >= {D
 STRENGTH_LAST30_SQL = f"""
 SELECT s.subject_id, CAST(COALESCE(sum(d.session_count), 0) AS BIGINT) AS sessions_30d,
   CAST(COALESCE(sum(d.duration_minutes), 0) AS BIGINT) AS minutes_30d,
-  CAST(COALESCE(sum(d.calories_kcal), 0) AS DOUBLE) AS calories_30d
+  CAST(COALESCE({order_free_sum_sql("d.calories_kcal")}, 0) AS DOUBLE) AS calories_30d
 FROM subjects s LEFT JOIN ({STRENGTH_DAILY_SQL}) d ON d.subject_id = s.subject_id AND d.activity_date >= {D30}
 GROUP BY s.subject_id
 """

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loadwise import SUBJECT
 from loadwise.functions.dates import DEFAULT_TZ, local_date, month_start, week_start_monday, week_start_sunday, whole_minutes
-from loadwise.functions.numeric import ratio
+from loadwise.functions.numeric import order_free_sum, ratio
 from loadwise.operators.timeseries import calendar, densify, period_rollup, run_lengths, trailing_mean
 
 # Category labels of exercise sessions, as shown in the reports.
@@ -53,8 +53,8 @@ def exercise_daily(stg_exercise: DataFrame, keys: Sequence[str] = SUBJECT, tz: s
     keys = list(keys)
     return _sessions(stg_exercise, keys, tz).groupBy(*keys, "activity_date", "activity_name").agg(
         F.sum("minutes").alias("duration_minutes"),
-        F.sum("distance_km").alias("distance_km"),
-        F.sum("calories_kcal").alias("calories_kcal"),
+        order_free_sum(F.col("distance_km")).alias("distance_km"),
+        order_free_sum(F.col("calories_kcal")).alias("calories_kcal"),
     )
 
 
@@ -109,7 +109,7 @@ def strength_daily(stg_exercise: DataFrame, keys: Sequence[str] = SUBJECT, tz: s
     return strength.groupBy(*keys, "activity_date").agg(
         F.count(F.lit(1)).alias("session_count"),
         F.sum("minutes").alias("duration_minutes"),
-        F.sum("calories_kcal").alias("calories_kcal"),
+        order_free_sum(F.col("calories_kcal")).alias("calories_kcal"),
         F.sum("active_zone_minutes").alias("active_zone_minutes"),
     )
 
@@ -184,7 +184,7 @@ def strength_weekly(strength_daily_df: DataFrame, exercise_daily_df: DataFrame,
         F.sum("session_count").alias("sessions"),
         F.count("activity_date").alias("active_days"),
         F.sum("duration_minutes").alias("duration_minutes"),
-        F.sum("calories_kcal").alias("calories_kcal"),
+        order_free_sum(F.col("calories_kcal")).alias("calories_kcal"),
     )
     filled = densify(weekly, weeks, keys, "week_start",
                      {"sessions": 0, "active_days": 0, "duration_minutes": 0, "calories_kcal": 0.0})

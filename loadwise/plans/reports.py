@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from loadwise import SUBJECT
 from loadwise.functions.dates import as_date, previous_sunday_week, trailing_start, week_start_monday
-from loadwise.functions.numeric import round_half_away
+from loadwise.functions.numeric import order_free_sum, round_half_away
 from loadwise.plans.marts import CATEGORIES, OTHER, POWER_WALK, STRENGTH, WALK
 
 # Weekday labels from Sunday to Saturday.
@@ -400,7 +400,7 @@ def strength_last30(strength_daily: DataFrame, subjects: DataFrame, as_of, days:
     keys = list(keys)
     sums = strength_daily.where(_since("activity_date", as_of, days)).groupBy(*keys).agg(
         F.sum("session_count").alias("sessions_30d"), F.sum("duration_minutes").alias("minutes_30d"),
-        F.sum("calories_kcal").alias("calories_30d"))
+        order_free_sum(F.col("calories_kcal")).alias("calories_30d"))
     return subjects.select(*keys).join(sums, keys, "left").select(
         *keys, _zero("sessions_30d"), _zero("minutes_30d"),
         F.coalesce(F.col("calories_30d"), F.lit(0.0)).alias("calories_30d"))

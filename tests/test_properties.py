@@ -77,3 +77,31 @@ def test_approximate_profile_is_within_its_bounds(spark, data_root):
             lo, hi = values.index(got), n - 1 - values[::-1].index(got)
             exact_rank = values.index(want)
             assert min(abs(lo - exact_rank), abs(hi - exact_rank)) <= 0.01 * n or lo <= exact_rank <= hi
+
+
+def test_order_free_sum_ignores_row_order(spark):
+    import math
+    import random
+
+    from loadwise.functions.numeric import order_free_sum
+
+    # Made-up distances with six decimals, the shape the tracker reports; their
+    # plain double sum changes in the last bits with the order of addition.
+    rnd = random.Random(7)
+    values = [round(rnd.uniform(0.1, 40.0), 6) for _ in range(400)]
+    totals = set()
+    for seed, parts in ((1, 1), (2, 3), (3, 8), (4, 16)):
+        shuffled = values[:]
+        random.Random(seed).shuffle(shuffled)
+        df = spark.createDataFrame([(v,) for v in shuffled], "x double").repartition(parts)
+        totals.add(df.agg(order_free_sum(F.col("x")).alias("s")).first().s)
+    assert len(totals) == 1
+    assert math.isclose(totals.pop(), math.fsum(values), rel_tol=1e-15)
+
+    def total(rows):
+        return spark.createDataFrame(rows, "x double").agg(order_free_sum(F.col("x")).alias("s")).first().s
+
+    assert total([(None,), (None,)]) is None
+    assert total([(1.5,), (None,), (2.25,)]) == 3.75
+    assert total([(1e30,), (1.0,)]) == 1e30  # beyond the decimal range: plain double sum
+    assert math.isnan(total([(float("nan"),), (1.0,)]))
