@@ -21,6 +21,7 @@ from loadwise.plans import ingest
 from loadwise.plans.audits import not_null_report, steps_has_rows, unique_report
 from loadwise.plans.build import DAILY_MARTS, DERIVED_MARTS, DerivedMarts, MartSet
 from loadwise.sources.marts_io import read_back, refresh_dates, write_mart
+from loadwise.session import shared_root
 from loadwise.sources.raw_store import RawStore
 
 log = logging.getLogger(__name__)
@@ -104,19 +105,23 @@ def daily_run(store: RawStore, warehouse: Warehouse, subjects: DataFrame, fetch_
               api_pages: DataFrame, run_end, expected_date, apply) -> DailyRunReport:
     """Run the daily job over an existing store and warehouse.
 
-    ``apply(store, fetch_log, api_pages, run_end)`` applies the batch to the
-    store. Touched local dates are taken from the batch before it is applied,
-    comparing stored rows with the rows after the batch.
+    ``apply(store, fetch_log, api_pages, run_end, landed=points)`` applies the
+    batch to the store, given the pages already parsed into points. Touched
+    local dates are taken from the batch before it is applied, comparing
+    stored rows with the rows after the batch.
     """
-    spark = store.spark
+    shared_root(store.spark)  # checkpoint() below writes to the shared folder
+    # Parse the pages once: the touched dates, the rewritten partitions and the
+    # apply step all read the same points.
+    landed = ingest.land_pages(api_pages).checkpoint()
     before = {feed: store.feed(feed).drop("feed") for feed in FEEDS}
-    after = ingest.apply_batch(before, fetch_log, api_pages, run_end)
+    after = ingest.apply_batch(before, fetch_log, api_pages, run_end, landed=landed)
     touched = ingest.touched_dates(before, after.feeds, parts=ingest.batch_partitions(after))
     per_feed: dict[str, list] = {feed: [] for feed in FEEDS}
     for r in touched.select("feed", "activity_date").distinct().collect():
         per_feed[r.feed].append(r.activity_date)
 
-    apply(store, fetch_log, api_pages, run_end)
+    apply(store, fetch_log, api_pages, run_end, landed=landed)
 
     gate = ingest.freshness({f: store.feed(f).drop("feed") for f in FEEDS}, subjects, expected_date)
     counts = {r.status: r[1] for r in gate.groupBy("status").count().collect()}
