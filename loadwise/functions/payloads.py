@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadwise.functions.dates import civil_date
+from loadwise.functions.dates import DEFAULT_TZ, civil_date, local_date, to_instant
 
 # Feed names as used in tables and fetch logs, and the payload root of each.
 FEEDS = ("exercise", "steps", "active_zone_minutes")
@@ -81,6 +81,20 @@ def point_start_text(raw: Column, feed: str) -> Column:
     return F.from_json(raw, _START_ONLY.format(root=root))[root]["interval"]["startTime"]
 
 
+def point_start_date(raw: Column, feed: str, tz: str = DEFAULT_TZ) -> Column:
+    """Local date of a point's start time in ``tz``; NULL without a valid start time."""
+    return local_date(to_instant(point_start_text(raw, feed)), tz)
+
+
+def point_start_date_any(raw: Column, feed: Column, tz: str = DEFAULT_TZ) -> Column:
+    """:func:`point_start_date` for a row whose feed name is in a column."""
+    branches = None
+    for name in FEEDS:
+        value = point_start_date(raw, name, tz)
+        branches = F.when(feed == name, value) if branches is None else branches.when(feed == name, value)
+    return branches
+
+
 def point_name(raw: Column) -> Column:
     """Top-level ``name`` of a point, NULL if absent."""
     return F.get_json_object(raw, "$.name")

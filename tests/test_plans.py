@@ -32,3 +32,21 @@ def test_scans_read_only_needed_columns(spark, data_root):
 def test_dedup_combines_before_the_shuffle(spark, data_root):
     text = plan(MartSet.from_tables(Tables(spark, f"{data_root}/sf0.001")).stg_steps)
     assert "partial_min" in text
+
+
+def test_freshness_gate_skips_other_days_of_the_store(spark, data_root):
+    from loadwise.functions.payloads import FEEDS
+    from loadwise.jobs.ingest import REQUIRED_DAY, load_raw_store
+    from loadwise.plans import ingest
+
+    folder = f"{data_root}/sf0.001"
+    store = load_raw_store(spark, folder)
+    gate = ingest.freshness({f: store.feed(f).drop("feed") for f in FEEDS}, Tables(spark, folder).subjects, REQUIRED_DAY)
+    scans = [line for line in plan(gate).splitlines() if "FileScan parquet" in line and "start_date" in line]
+    assert len(scans) == 3  # one per feed
+    for line in scans:
+        assert f"EqualTo(start_date,{REQUIRED_DAY.isoformat()})" in line
+    # The stored date only narrows the scan: the answer equals parsing every row.
+    full = ingest.freshness({f: store.feed(f).drop("feed", "start_date") for f in FEEDS},
+                            Tables(spark, folder).subjects, REQUIRED_DAY)
+    assert sorted(map(tuple, gate.collect())) == sorted(map(tuple, full.collect()))
