@@ -15,8 +15,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwise.functions.dates import DEFAULT_TZ, local_date, to_instant
-from loadwise.functions.payloads import FEEDS
+from loadwise.functions.dates import DEFAULT_TZ
+from loadwise.functions.payloads import FEEDS, point_start_date
 from loadwise.plans import ingest
 from loadwise.plans.audits import not_null_report, steps_has_rows, unique_report
 from loadwise.plans.build import DAILY_MARTS, DERIVED_MARTS, DerivedMarts, MartSet
@@ -57,6 +57,20 @@ class Warehouse:
 MAX_BROADCAST_POINTS = 1_000_000
 
 
+def rows_starting_on(rows: DataFrame, feed: str, dates, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Stored raw rows of ``feed`` whose point starts on one of the local ``dates``.
+
+    Uses the store's ``start_date`` column, so the filter reaches the Parquet
+    scan; rows stored without one are parsed instead.
+    """
+    days = list(dates)
+    computed = point_start_date(F.col("raw"), feed, tz)
+    if "start_date" not in rows.columns or tz != DEFAULT_TZ:
+        return rows.where(computed.isin(days))
+    stored = F.col("start_date")
+    return rows.where(stored.isin(days) | (stored.isNull() & computed.isin(days)))
+
+
 def exercise_rows_for_dates(exercise_raw: DataFrame, dates, tz: str = DEFAULT_TZ,
                             max_broadcast: int = MAX_BROADCAST_POINTS) -> DataFrame:
     """Every stored version of the exercise points that may win on one of ``dates``.
@@ -66,13 +80,34 @@ def exercise_rows_for_dates(exercise_raw: DataFrame, dates, tz: str = DEFAULT_TZ
     deduplicated again when a few dates are refreshed, instead of the whole
     feed. Unnamed points share one group per subject and are kept together.
     """
-    start = F.get_json_object("raw", "$.exercise.interval.startTime")
-    on_dates = exercise_raw.where(local_date(to_instant(start), tz).isin(list(dates)))
+    on_dates = rows_starting_on(exercise_raw, "exercise", dates, tz)
     points = on_dates.select(F.col("subject_id").alias("_s"), F.col("name").alias("_n")).distinct()
     if points.limit(max_broadcast + 1).count() <= max_broadcast:
         points = F.broadcast(points)
     same = (exercise_raw["subject_id"] == points["_s"]) & exercise_raw["name"].eqNullSafe(points["_n"])
-    return exercise_raw.join(points, same, "left_semi")
+    return exercise_raw.join(points, same, "left_semi").select("subject_id", "name", "raw")
+
+
+def rows_for_dates(store: RawStore, dates_by_feed: dict[str, list], tz: str = DEFAULT_TZ) -> dict[str, DataFrame]:
+    """Per feed, the stored rows that decide the daily marts on that feed's ``dates``.
+
+    Steps and zone minutes deduplicate on keys that include the start time
+    text, so every version of a point starts on the same day and only rows
+    starting on a listed date matter. Exercise points deduplicate by name
+    across days, so every version of a point with one version on a listed date
+    is kept. A feed without dates gives no rows.
+    """
+    out = {}
+    for feed in FEEDS:
+        rows = store.feed(feed)
+        dates = sorted(dates_by_feed.get(feed, []))
+        if not dates:
+            out[feed] = rows.where(F.lit(False)).select("subject_id", "name", "raw")
+        elif feed == "exercise":
+            out[feed] = exercise_rows_for_dates(rows, dates, tz)
+        else:
+            out[feed] = rows_starting_on(rows, feed, dates, tz).select("subject_id", "name", "raw")
+    return out
 
 
 def store_marts(store: RawStore, subjects: DataFrame) -> MartSet:
@@ -129,11 +164,8 @@ def daily_run(store: RawStore, warehouse: Warehouse, subjects: DataFrame, fetch_
     if failed_gate:
         log.error("freshness gate failed: %s", counts)
 
-    fresh = store_marts(store, subjects)
-    exercise_dates = sorted(per_feed["exercise"])
-    if exercise_dates:
-        narrowed = exercise_rows_for_dates(fresh.exercise_raw, exercise_dates)
-        fresh = MartSet(narrowed, fresh.steps_raw, fresh.azm_raw, subjects)
+    narrowed = rows_for_dates(store, per_feed)
+    fresh = MartSet(narrowed["exercise"], narrowed["steps"], narrowed["active_zone_minutes"], subjects)
     fresh.persist_staging()
     refreshed = {}
     for name in DAILY_MARTS:
