@@ -49,6 +49,8 @@ FEED_POINT = {"exercise": EXERCISE_POINT, "steps": STEPS_POINT, "active_zone_min
 # The part every feed shares: the interval under the feed's root.
 _CIVIL_ONLY = "{root} struct<interval struct<civilStartTime struct<date struct<year string, month string, day string>>>>"
 _START_ONLY = "{root} struct<interval struct<startTime string>>"
+_CIVIL_AND_START = ("{root} struct<interval struct<startTime string, "
+                    "civilStartTime struct<date struct<year string, month string, day string>>>>")
 
 PAGE_BODY = "dataPoints array<string>, nextPageToken string"
 
@@ -95,6 +97,14 @@ def point_start_date_any(raw: Column, feed: Column, tz: str = DEFAULT_TZ) -> Col
     return branches
 
 
+def point_dates(raw: Column, feed: str, tz: str = DEFAULT_TZ) -> tuple[Column, Column]:
+    """``(civil date, local start date)`` of a point from one parse of ``raw``."""
+    root = FEED_ROOT[feed]
+    interval = F.from_json(raw, _CIVIL_AND_START.format(root=root))[root]["interval"]
+    d = interval["civilStartTime"]["date"]
+    return civil_date(d["year"], d["month"], d["day"]), local_date(to_instant(interval["startTime"]), tz)
+
+
 def point_name(raw: Column) -> Column:
     """Top-level ``name`` of a point, NULL if absent."""
     return F.get_json_object(raw, "$.name")
