@@ -105,3 +105,20 @@ def test_order_free_sum_ignores_row_order(spark):
     assert total([(1.5,), (None,), (2.25,)]) == 3.75
     assert total([(1e30,), (1.0,)]) == 1e30  # beyond the decimal range: plain double sum
     assert math.isnan(total([(float("nan"),), (1.0,)]))
+
+
+def test_rows_without_a_stored_start_date_are_still_found(spark):
+    import datetime as dt
+
+    from loadwise.plans.daily import rows_starting_on
+
+    # Made-up step points; the second was stored without its start date.
+    on_day = '{"steps": {"interval": {"startTime": "2026-02-27T16:30:00Z"}}}'
+    other = '{"steps": {"interval": {"startTime": "2026-02-20T01:00:00Z"}}}'
+    no_start = '{"steps": {"count": "5"}}'
+    day = dt.date(2026, 2, 28)  # 16:30 UTC on the 27th is the 28th in Tokyo
+    rows = spark.createDataFrame(
+        [(1, "a", on_day, day), (2, "b", on_day, None), (3, "c", other, dt.date(2026, 2, 20)), (4, "d", no_start, None)],
+        "subject_id bigint, name string, raw string, start_date date")
+    found = sorted(r.subject_id for r in rows_starting_on(rows, "steps", [day]).collect())
+    assert found == [1, 2]
