@@ -44,7 +44,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[at[0]:at[-1]], at - at[0]
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def pieces(
+    batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = PIECE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with at most about 4 MB of text each, so that work arrays stay small."""
     for batch in batches:
         if not batch.num_rows:
@@ -52,7 +54,7 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         _, offsets = text_bytes(batch.column(batch.schema.get_field_index(column)))
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(offsets, offsets[first] + PIECE_BYTES, "right")) - 1
+            last = int(np.searchsorted(offsets, offsets[first] + most_bytes, "right")) - 1
             last = min(max(last, first + 1), first + PIECE_ROWS, batch.num_rows)
             yield batch.slice(first, last - first)
             first = last

@@ -9,8 +9,8 @@ from __future__ import annotations
 import numpy as np
 
 HASH_BITS = 52
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
@@ -27,7 +27,7 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * BASE)
 
 
 def powers(base: np.uint64, length: int) -> np.ndarray:
@@ -45,8 +45,8 @@ def powers(base: np.uint64, length: int) -> np.ndarray:
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each range values[start:end], equal for equal contents wherever they lie."""
     total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=total[1:])
-    return mix((total[ends] - total[starts]) * powers(_INVERSE, len(values) + 1)[starts])
+    np.cumsum(values * powers(BASE, len(values)), out=total[1:])
+    return mix((total[ends] - total[starts]) * powers(INVERSE, len(values) + 1)[starts])
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,7 +64,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word in order, and how many words each row has."""
     starts, ends, counts = word_spans(data, offsets)
-    return range_hashes(_BYTE_VALUES[_LOWER[data]], starts, ends), counts
+    return range_hashes(BYTE_VALUES[_LOWER[data]], starts, ends), counts
 
 
 def shingles(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
