@@ -1,10 +1,12 @@
 """Similar documents by the Jaccard similarity of their word n-grams, with vertical partitioning.
 
 All n-grams are put in one global order, the rarest first. By that order a pair can only be similar if
-the two documents share one of their first few n-grams, so documents are brought together by those
-alone. Within each gathered group the order is cut into fragments; the overlap of every two documents
-is counted fragment by fragment and the counts are summed, which gives exact similarities. Groups of
-any size are cut into blocks, and each pair of blocks is a group of its own.
+the two documents share one of their first few n-grams. Documents that meet in this way are first
+compared by a small parity bitmap of their sets, whose differing bits never exceed the differing
+n-grams, so that no similar pair is lost. For the groups that remain, the order is cut into fragments;
+the overlap of every two documents is counted fragment by fragment and the counts are summed, which
+gives exact similarities. Groups of any size are cut into blocks, and each pair of blocks is a group of
+its own.
 
 Documents with equal n-gram sets are joined first and compared once. The rarity of n-grams comes from a
 count of all documents in a table of fixed size; it orders the n-grams and decides no similarity.
@@ -32,19 +34,35 @@ RARITY_CELLS = 1 << 19
 RARITY_SLICE = 1 << 13
 PREFIXES_PER_TASK = 1 << 20
 BLOCK = 512
+GROUPED_PER_TASK = 4096
 FRAGMENT = 2048
 
-SET_SCHEMA = "slice int, counts binary, doc_id long, n_shingles long, set_id binary"
-PREFIX_SCHEMA = "bucket int, entries binary, a long, b long"
+SET_SCHEMA = "slice int, counts binary, doc_id long, n_shingles long, set_id binary, bitmap binary"
+PREFIX_SCHEMA = "bucket int, entries binary"
+MEMBER_SCHEMA = "component long, doc_id long"
 OVERLAP_SCHEMA = "a long, b long, links long"
-ENTRY = np.dtype([("gram", "<u8"), ("low", "<i8"), ("high", "<i8"), ("doc", "<i8")])
+ENTRY = np.dtype([("gram", "<u8"), ("doc", "<i8")])
 
 
 def _doc_ids(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
-def describe_sets(width: int):
+def parity_bitmaps(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[bytes]:
+    """For each set, whether an even or odd number of its n-grams falls on each bit.
+
+    The length is a power of two and grows with the set and with the difference that is allowed, so that
+    unrelated sets differ in more than twice the bits that similar ones may.
+    """
+    wanted = np.maximum(2 * sizes, 64)
+    bits = 1 << np.ceil(np.log2(wanted)).astype(np.int64)
+    ends = np.cumsum(bits)
+    places = np.repeat(ends - bits, sizes) + (grams & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits(np.bincount(places, minlength=int(ends[-1])).astype(np.uint8) & 1)
+    return [packed[i:j].tobytes() for i, j in zip((ends - bits) // 8, ends // 8)]
+
+
+def describe_sets(width: int, percent: int):
     """Size and identity of each row's n-gram set, and the task's share of the rarity table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,16 +79,16 @@ def describe_sets(width: int):
             none = pa.nulls(len(sizes))
             yield pa.RecordBatch.from_arrays(
                 [none.cast(pa.int32()), none.cast(pa.binary()), piece.column(0), pa.array(sizes, pa.int64()),
-                 pa.array([x.tobytes() for x in identity], pa.binary())],
-                ["slice", "counts", "doc_id", "n_shingles", "set_id"],
+                 pa.array([x.tobytes() for x in identity], pa.binary()), pa.array(parity_bitmaps(grams, sizes, percent), pa.binary())],
+                ["slice", "counts", "doc_id", "n_shingles", "set_id", "bitmap"],
             )
         if counts.any():
             parts = [x.astype("<i8").tobytes() for x in counts.reshape(-1, RARITY_SLICE)]
             none = pa.nulls(len(parts))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(len(parts)), pa.int32()), pa.array(parts, pa.binary()), none.cast(pa.int64()),
-                 none.cast(pa.int64()), none.cast(pa.binary())],
-                ["slice", "counts", "doc_id", "n_shingles", "set_id"],
+                 none.cast(pa.int64()), none.cast(pa.binary()), none.cast(pa.binary())],
+                ["slice", "counts", "doc_id", "n_shingles", "set_id", "bitmap"],
             )
 
     return run
@@ -94,40 +112,8 @@ def rarity_classes(described: DataFrame) -> np.ndarray:
     return np.clip(2 * np.log2(counts / np.median(counts)), 0, 15).astype(np.uint8)
 
 
-def gather(entries: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Join entries of the same n-gram whose set sizes allow the similarity.
-
-    Returns one entry for each run of joinable ones, spanning their sizes, and a link from each document
-    to the smallest of its run. Gathering parts first and then their results links the same documents.
-    """
-    entries = entries[np.lexsort((entries["low"], entries["gram"]))]
-    if not len(entries):
-        return entries, np.zeros((0, 2), np.int64)
-    fresh = np.concatenate([[True], entries["gram"][1:] != entries["gram"][:-1]])
-    order = np.cumsum(fresh) << 40
-    reach = np.maximum.accumulate(order + entries["high"]) - order
-    fresh[1:] |= 100 * reach[:-1] < percent * entries["low"][1:]
-    starts = np.flatnonzero(fresh)
-    runs = entries[starts]
-    runs["high"] = np.maximum.reduceat(entries["high"], starts)
-    runs["doc"] = np.minimum.reduceat(entries["doc"], starts)
-    links = np.stack([entries["doc"], runs["doc"][np.cumsum(fresh) - 1]], 1)
-    return runs, np.unique(links[links[:, 0] != links[:, 1]], axis=0)
-
-
-def _prefix_rows(buckets: np.ndarray, entries: list[bytes], links: np.ndarray) -> pa.RecordBatch:
-    n, m = len(entries), len(links)
-    return pa.RecordBatch.from_arrays(
-        [pa.concat_arrays([pa.array(buckets, pa.int32()), pa.nulls(m, pa.int32())]),
-         pa.concat_arrays([pa.array(entries, pa.binary()), pa.nulls(m, pa.binary())]),
-         pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(links[:, 0], pa.int64())]),
-         pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(links[:, 1], pa.int64())])],
-        ["bucket", "entries", "a", "b"],
-    )
-
-
 def rare_prefixes(width: int, percent: int, buckets: int, classes: Broadcast):
-    """Each document under its first n-grams in the global order, already gathered within the task."""
+    """Each document under its first n-grams in the global order."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -139,24 +125,29 @@ def rare_prefixes(width: int, percent: int, buckets: int, classes: Broadcast):
             chosen = order[place < (sizes - -(-percent * sizes // 100) + 1)[rows]]
             entries = np.empty(len(chosen), ENTRY)
             entries["gram"], entries["doc"] = grams[chosen], _doc_ids(piece)[rows[chosen]]
-            entries["low"] = entries["high"] = sizes[rows[chosen]]
-            runs, links = gather(entries, percent)
-            bucket = (runs["gram"] % np.uint64(buckets)).astype(np.int32)
-            runs = runs[np.argsort(bucket, kind="stable")]
+            bucket = (mix(entries["gram"]) % np.uint64(buckets)).astype(np.int32)
+            entries = entries[np.argsort(bucket, kind="stable")]
             present, counts = np.unique(bucket, return_counts=True)
             cuts = np.concatenate([[0], np.cumsum(counts)])
-            yield _prefix_rows(present, [runs[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], links)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(present), pa.array([entries[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())],
+                ["bucket", "entries"],
+            )
 
     return run
 
 
-def _gather_bucket(percent: int):
-    def run(group: pa.Table) -> pa.Table:
-        entries = np.concatenate([np.frombuffer(x.as_buffer(), ENTRY) for x in group.column("entries")])
-        _, links = gather(entries, percent)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
-
-    return run
+def meetings(group: pa.Table) -> pa.Table:
+    """The different sets of documents that meet under some n-gram, each named by a hash of its members."""
+    entries = np.concatenate([np.frombuffer(x.as_buffer(), ENTRY) for x in group.column("entries")])
+    entries = np.unique(entries)
+    starts = np.flatnonzero(np.append(True, entries["gram"][1:] != entries["gram"][:-1]))
+    counts = np.diff(np.append(starts, len(entries)))
+    names = np.add.reduceat(mix(entries["doc"].astype(np.uint64) + np.uint64(1)), starts)
+    _, first = np.unique(names, return_index=True)
+    first = first[counts[first] > 1]
+    rows = np.repeat(starts[first] - np.cumsum(counts[first]) + counts[first], counts[first]) + np.arange(counts[first].sum())
+    return pa.table({"component": np.repeat(names[first].astype(np.int64), counts[first]), "doc_id": entries["doc"][rows]})
 
 
 def overlaps(grams: list[np.ndarray]) -> np.ndarray:
@@ -188,31 +179,83 @@ def _local_roots(similar: np.ndarray) -> np.ndarray:
         roots = lower
 
 
-def compare_groups(percent: int):
-    """Exact links within each group of a task: a link to the group's connected minimum, and link counts."""
+def by_bitmaps(percent: int, group: dict[str, np.ndarray | list[bytes]]) -> np.ndarray:
+    """Which pairs may be similar: their bitmaps differ in no more bits than similar sets differ in n-grams."""
+    sizes = group["n_shingles"]
+    bits = np.array([8 * len(x) for x in group["bitmap"]])
+    maybe = np.zeros((len(sizes), len(sizes)), bool)
+    for length in np.unique(bits):
+        rows = np.flatnonzero((bits == length) | (bits == 2 * length))
+        if len(rows) < 2:
+            continue
+        signs = np.empty((len(rows), length), np.float32)
+        for k, row in enumerate(rows):
+            own = np.frombuffer(group["bitmap"][row], np.uint8)
+            if bits[row] > length:
+                own = own[:len(own) // 2] ^ own[len(own) // 2:]
+            signs[k] = np.unpackbits(own)
+        signs = 1 - 2 * signs
+        apart = (length - signs @ signs.T) / 2
+        maybe[np.ix_(rows, rows)] |= (100 + percent) * apart <= (100 - percent) * (sizes[rows][:, None] + sizes[rows][None, :]) + 0.5
+    return maybe
+
+
+def by_overlaps(percent: int, group: dict[str, np.ndarray | list[bytes]]) -> np.ndarray:
+    """Which pairs are similar, exactly."""
+    grams = [np.frombuffer(x, "<u8") for x in group["grams"]]
+    sizes = np.array([len(x) for x in grams])
+    both = overlaps(grams)
+    return 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+
+
+def compare_groups(percent: int, compare):
+    """Links within each group of a task: to the smallest document it is connected with, and link counts."""
 
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by([("component", "ascending"), ("doc_id", "ascending")])
-        component, docs, block, copies = (group.column(x).to_numpy() for x in ("component", "doc_id", "block", "copies"))
-        grams = [np.frombuffer(x.as_buffer(), "<u8") for x in group.column("grams")]
+        columns = {
+            x: group.column(x).to_pylist() if x in ("grams", "bitmap") else group.column(x).to_numpy() for x in group.column_names
+        }
+        component, docs, block, copies = (columns[x] for x in ("component", "doc_id", "block", "copies"))
         cuts = np.flatnonzero(np.concatenate([[True], component[1:] != component[:-1], [True]]))
-        across = group.column("first")[0] != group.column("second")[0]
-        found = []
+        across = columns["first"][0] != columns["second"][0]
+        found = [np.zeros((0, 3), np.int64)]
         for i, j in zip(cuts[:-1], cuts[1:]):
-            both = overlaps(grams[i:j])
-            sizes = np.array([len(x) for x in grams[i:j]])
-            similar = 100 * both >= percent * (sizes[:, None] + sizes[None, :] - both)
+            if j - i < 2:
+                continue
+            similar = compare(percent, {x: y[i:j] for x, y in columns.items()})
             np.fill_diagonal(similar, False)
             if across:
                 similar &= block[i:j, None] != block[None, i:j]
             linked = similar.any(1)
-            found.append(np.stack([docs[i:j], docs[i:j][_local_roots(similar)], similar @ copies[i:j]], 1)[linked])
+            if linked.any():
+                found.append(np.stack([docs[i:j], docs[i:j][_local_roots(similar)], similar @ copies[i:j]], 1)[linked])
         rows = np.concatenate(found)
         return pa.table({"a": rows[:, 0], "b": rows[:, 1], "links": rows[:, 2]})
 
     return run
 
 
+def compare_members(members: DataFrame, details: DataFrame, percent: int, compare) -> DataFrame:
+    """Compare the documents of each component (component, doc_id), whose `details` tell their contents.
+
+    Small components share tasks; large ones are cut into blocks, and every two blocks meet in a task.
+    """
+    sizes = stage(members.groupBy("component").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"), "group_sizes")
+    tasks = 1 + (sizes.agg(F.sum("members")).first()[0] or 0) // GROUPED_PER_TASK
+    placed = (
+        members.join(sizes, "component").withColumn("blocks", F.ceil(F.col("members") / BLOCK))
+        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(tasks))).otherwise(F.col("component")))
+        .withColumn("whole", F.col("blocks") == 1).drop("members")
+    )
+    paired = details.join(placed, "doc_id").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    return (
+        paired.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")).drop("blocks", "other")
+        .groupBy("task", "whole", "first", "second").applyInArrow(compare_groups(percent, compare), OVERLAP_SCHEMA)
+    )
+
+
 def _with_grams(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -232,59 +275,40 @@ def set_components(docs: DataFrame, width: int, percent: int) -> DataFrame:
     least `percent` / 100; component_id is the smallest doc_id reachable by links.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text"))
-    described = stage(texts.mapInArrow(describe_sets(width), SET_SCHEMA), "sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    described = stage(texts.mapInArrow(describe_sets(width, percent), SET_SCHEMA), "sets")
     sets = described.filter("slice is null").drop("slice", "counts")
     classes = spark.sparkContext.broadcast(rarity_classes(described))
     total = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 1 + total * (100 - percent) // 100 // PREFIXES_PER_TASK
-
-    known = texts.filter("doc_id is not null")
-    found = stage(known.mapInArrow(rare_prefixes(width, percent, buckets, classes), PREFIX_SCHEMA), "prefixes")
-    near = found.filter("bucket is null").select("a", "b").unionByName(
-        found.filter("bucket is not null").select("bucket", "entries")
-        .groupBy("bucket").applyInArrow(_gather_bucket(percent), "a long, b long")
-    ).distinct()
-
     groups = stage(
-        sets.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies")),
+        sets.filter("n_shingles > 0").groupBy("set_id")
+        .agg(F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("bitmap").alias("bitmap")),
         "equal_sets",
     )
-    repeated = groups.filter("copies > 1").select("set_id", "first_id")
-    moved = stage(sets.filter("doc_id is not null").join(repeated, "set_id").filter("doc_id != first_id").select("doc_id", "first_id"), "repeats")
-    for end in ("a", "b"):
-        near = (near.join(moved.withColumnRenamed("doc_id", end), end, "left")
-                .withColumn(end, F.coalesce("first_id", end)).drop("first_id"))
-    gathered = components(near)
-
-    sizes = gathered.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    blocks = F.ceil(F.col("members") / BLOCK)
-    tasks = F.lit(1 + gathered.count() // BLOCK)
-    placed = (
-        gathered.join(sizes, "component").join(groups.select(F.col("first_id").alias("node"), "copies"), "node")
-        .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), tasks)).otherwise(-1 - F.col("component")))
-        .withColumnRenamed("node", "doc_id").drop("members")
-    )
-    grams = known.join(placed, "doc_id").mapInArrow(
-        _with_grams(width),
-        "doc_id long, grams binary, component long, copies long, blocks long, block long, task long",
-    )
-    paired = grams.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    links = stage(
-        paired.withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
-        .groupBy("task", "first", "second").applyInArrow(compare_groups(percent), OVERLAP_SCHEMA),
-        "set_links",
+    firsts = groups.filter("doc_id is not null").select("doc_id", "copies", "n_shingles", "bitmap")
+
+    known = texts.filter("doc_id is not null")
+    met = (
+        known.mapInArrow(rare_prefixes(width, percent, buckets, classes), PREFIX_SCHEMA)
+        .groupBy("bucket").applyInArrow(meetings, MEMBER_SCHEMA)
     )
+    met = stage(met.distinct().join(firsts.select("doc_id"), "doc_id", "left_semi"), "meetings")
+    near = components(compare_members(met, firsts, percent, by_bitmaps).select("a", "b"))
+    near = stage(near.withColumnRenamed("node", "doc_id"), "near_sets")
+
+    grams = known.join(near.select("doc_id"), "doc_id", "left_semi").mapInArrow(_with_grams(width), "doc_id long, grams binary")
+    links = stage(compare_members(near, grams.join(firsts.select("doc_id", "copies"), "doc_id"), percent, by_overlaps), "set_links")
     verdicts = stage(
-        groups.join(components(links.select("a", "b")).withColumnRenamed("node", "first_id"), "first_id", "left")
-        .join(links.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("links")), "first_id", "left")
-        .select("set_id", F.coalesce("component", "first_id").alias("component_id"),
+        groups.join(components(links.select("a", "b")).withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .join(links.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links")), "doc_id", "left")
+        .select("set_id", F.coalesce("component", "doc_id").alias("component_id"),
                 (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")),
         "set_verdicts",
     )
-    joined = sets.filter("n_shingles > 0").join(verdicts.hint("merge"), "set_id")
-    alone = sets.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
+    own = sets.select("doc_id", "n_shingles", "set_id")
+    joined = own.filter("n_shingles > 0").join(verdicts.hint("merge"), "set_id")
+    alone = own.filter("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(0).cast("long").alias("n_links"))
     return joined.select("doc_id", "n_shingles", "component_id", "n_links").unionByName(alone)
 
 
