@@ -162,3 +162,12 @@ def steps_daily_goal_job(spark: SparkSession, folder: str) -> DataFrame:
     """Daily steps per subject with the subject's goal and whether the day met it."""
     m = _m(spark, folder)
     return r.steps_daily_goal(m.steps_daily, m.subjects)
+
+
+def steps_goal_streak_job(spark: SparkSession, folder: str) -> DataFrame:
+    m = _m(spark, folder)
+    return r.steps_goal_streak(m.steps_daily, m.subjects)
+
+
+def monthly_load_job(spark: SparkSession, folder: str) -> DataFrame:
+    return r.monthly_load(_m(spark, folder).acwr_daily)

@@ -484,3 +484,28 @@ def step_goal_days(steps_daily: DataFrame, subjects: DataFrame, default_goal: in
         F.count("_day").alias("days"),
         F.count_if(F.col("steps") >= F.col("goal")).alias("goal_days"),
     )
+
+
+def steps_goal_streak(steps_daily: DataFrame, subjects: DataFrame, keys: Sequence[str] = SUBJECT,
+                      default_goal: int = 10000) -> DataFrame:
+    """Current and best run of consecutive dates on which each subject met the daily step goal.
+
+    A date without a row ends a run. The current run ends on the subject's latest date with steps.
+    """
+    keys = list(keys)
+    goal = F.coalesce(F.col("step_goal"), F.lit(default_goal))
+    days = (steps_daily.where("activity_date IS NOT NULL").join(subjects.select(*keys, "step_goal").distinct(), keys)
+            .withColumn("_last", F.max("activity_date").over(Window.partitionBy(*keys))).where(F.col("steps") >= goal))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("activity_date"))
+    runs = (days.withColumn("_run", F.date_sub("activity_date", place)).groupBy(*keys, "_run")
+            .agg(F.count(F.lit(1)).alias("days"), (F.max("activity_date") == F.max("_last")).alias("newest")))
+    best = runs.groupBy(*keys).agg(F.max(F.when(F.col("newest"), F.col("days"))).alias("current"), F.max("days").alias("best"))
+    return subjects.select(*keys).join(best, keys, "left").select(
+        *keys, F.coalesce("current", F.lit(0)).cast("bigint").alias("current_streak_days"),
+        F.coalesce("best", F.lit(0)).cast("bigint").alias("best_streak_days"))
+
+
+def monthly_load(acwr_daily: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """Load per month and the mean of the month's daily workload ratios, NULL where it has none."""
+    month = F.trunc("d", "month").alias("month_start")
+    return acwr_daily.groupBy(*keys, month).agg(F.sum("load").cast("bigint").alias("load"), F.avg("acwr").alias("avg_acwr"))

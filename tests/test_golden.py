@@ -136,10 +136,27 @@ def test_replacing_a_day_with_nothing_keeps_other_days_and_undated_rows(spark):
 
 
 def test_ingest_window():
-    assert ingest.ingest_window("2026-04-10") == (date(2026, 4, 7), date(2026, 4, 10))
-    assert ingest.ingest_window("2026-04-10", "2026-04-01", "2026-04-03") == (date(2026, 4, 1), date(2026, 4, 3))
+    assert ingest.ingest_window("2026-03-02") == (date(2026, 2, 27), date(2026, 3, 2))
+    assert ingest.ingest_window("2026-03-02", lookback_days=1) == (date(2026, 3, 1), date(2026, 3, 2))
+    assert ingest.ingest_window("2026-03-02", start="2025-12-31") == (date(2025, 12, 31), date(2026, 3, 2))
+    assert ingest.ingest_window("2026-03-02", end="2026-01-01") == (date(2025, 12, 29), date(2026, 1, 1))
     with pytest.raises(ValueError):
-        ingest.ingest_window("2026-04-10", lookback_days=0)
+        ingest.ingest_window("2026-03-02", lookback_days=-1)
+
+
+def test_an_unreadable_page_keeps_the_stored_day(spark):
+    # Made-up rows: subject 1 gets a cut-off page, subject 2 an empty day.
+    log = spark.createDataFrame(
+        [(1, 1, "steps", date(2026, 4, 9), 1, 200), (2, 2, "steps", date(2026, 4, 9), 1, 200)],
+        "fetch_id bigint, subject_id bigint, feed string, day date, attempt int, http_status int")
+    pages = spark.createDataFrame(
+        [(1, 1, 1, "steps", date(2026, 4, 9), '{"dataPoints":[{"name":"a","steps":{"cou'), (2, 2, 2, "steps", date(2026, 4, 9), '{"dataPoints":[]}')],
+        "page_id bigint, fetch_id bigint, subject_id bigint, feed string, day date, body string")
+    stored = spark.createDataFrame([(1, "old", "{}", date(2026, 4, 9)), (2, "old", "{}", date(2026, 4, 9))], RAW + ", civil_date date")
+    none = stored.limit(0)
+    result = ingest.apply_batch({"steps": stored, "exercise": none, "active_zone_minutes": none}, log, pages, "2026-04-10")
+    assert [r.subject_id for r in result.feeds.collect()] == [1]
+    assert {r.subject_id: r.action for r in result.outcomes.collect()} == {1: "fail", 2: "replace"}
 
 
 def test_fetch_outcomes(spark):
@@ -165,17 +182,14 @@ def test_report_weeks():
 
 
 def test_quality_score_with_one_failing_rule(spark):
-    rows = [(1, D0 + timedelta(days=i), 5000 if i < 85 else 20000) for i in range(99)]
-    steps = spark.createDataFrame(rows, STEPS)
-    rules = [q.rule_non_null(1, "activity_date"), q.rule_unique(2, "activity_date", ("subject_id",)),
-             q.rule_range(3, "steps", 0, 100000),
-             q.rule_table(4, "FRESHNESS", F.max("activity_date") >= F.lit(D0 + timedelta(days=96))),
-             q.rule_row(5, "VALIDITY", "steps", F.col("steps") <= 10000)]
-    scan = q.quality_scan(steps, rules)
-    five = scan.where("rule_id = 5").collect()[0]
-    assert (five.passed_count, five.evaluated_count, round(five.pass_ratio, 3)) == (85, 99, 0.859)
+    days = [(1, D0 + timedelta(days=i), -1 if i % 5 == 0 else 700 * i) for i in range(20)]
+    rules = [q.rule_non_null(1, "steps"), q.rule_range(2, "steps", 0, 50000), q.rule_unique(3, "activity_date", ("subject_id",)),
+             q.rule_table(4, "FRESHNESS", F.max("activity_date") > F.lit(D0))]
+    scan = q.quality_scan(spark.createDataFrame(days, STEPS), rules)
+    low = scan.where("rule_id = 2").collect()[0]
+    assert (low.passed_count, low.evaluated_count, low.pass_ratio) == (16, 20, 0.8)
     s = q.quality_summary(scan).collect()[0]
-    assert (s.status, s.score, s.failed_rules, s.validity_ok, s.freshness_ok) == ("fail", 80.0, 1, False, True)
+    assert (s.status, s.score, s.failed_rules, s.validity_ok, s.freshness_ok) == ("fail", 75.0, 1, False, True)
 
 
 def freshness_feeds(spark, steps_rows, exercise_azm, azm_rows):
@@ -191,7 +205,7 @@ def freshness_feeds(spark, steps_rows, exercise_azm, azm_rows):
 
 
 @pytest.mark.parametrize("counts,status", [
-    ((100, 30, 5), "ok"), ((0, 0, 0), "error_steps"), ((100, 42, 0), "error_azm"), ((100, 0, 0), "warning"),
+    ((1, 1, 1), "ok"), ((1, 0, 1), "ok"), ((0, 7, 3), "error_steps"), ((1, 1, 0), "error_azm"), ((2, 0, 0), "warning"),
 ])
 def test_freshness_decisions(spark, counts, status):
     subjects = spark.createDataFrame([(1,)], "subject_id bigint")
@@ -235,3 +249,17 @@ def test_views_and_small_helpers(spark, data_root):
     raw = spark.createDataFrame([(1, "a", "{}", date(2026, 4, 6)), (1, "b", "{}", date(2026, 4, 7)),
                                  (1, "c", "{}", date(2026, 4, 10))], RAW + ", civil_date date")
     assert [r.name for r in ingest.within_window(raw, "2026-04-10").collect()] == ["b"]
+
+
+def test_goal_streak_breaks_at_missing_and_missed_days(spark):
+    steps = spark.createDataFrame(
+        [(1, D0, 9000), (1, D0 + timedelta(days=1), 8000), (1, D0 + timedelta(days=3), 8000), (2, D0, 9999), (3, D0, 10000)], STEPS)
+    subjects = spark.createDataFrame([(1, 8000), (2, None), (3, None), (4, 1)], "subject_id bigint, step_goal bigint")
+    rows = reports.steps_goal_streak(steps, subjects).collect()
+    assert {r.subject_id: (r.current_streak_days, r.best_streak_days) for r in rows} == {1: (1, 2), 2: (0, 0), 3: (1, 1), 4: (0, 0)}
+
+
+def test_monthly_load_averages_daily_ratios(spark):
+    days = [(1, date(2026, 1, 31), 10, None), (1, date(2026, 2, 1), 4, 1.0), (1, date(2026, 2, 2), 0, 0.5)]
+    rows = reports.monthly_load(spark.createDataFrame(days, "subject_id bigint, d date, load bigint, acwr double")).collect()
+    assert {(r.month_start, r.load, r.avg_acwr) for r in rows} == {(date(2026, 1, 1), 10, None), (date(2026, 2, 1), 4, 0.75)}
