@@ -115,7 +115,7 @@ def fit(texts: list[bytes], labels: list[int], epochs: int = EPOCHS, batch: int
     """Fit by stochastic gradients with adaptive steps; the same rows give the same network."""
     net, labels = ByteNetwork.fresh(), np.asarray(labels, np.float32)
     mean = float(labels.mean()) if len(labels) else 0.5
-    if not 0 < mean < 1:
+    if not len(labels) or not 0 < mean < 1:
         net.outer[:] = 0
         net.outer_bias[:] = 0 if not len(labels) else (30 if mean else -30)
         return net

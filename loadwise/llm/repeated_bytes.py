@@ -107,12 +107,11 @@ class Phrases:
     def strings(self) -> None:
         """The 50-byte strings of the phrases that are not settled as a whole."""
         self.dictionary()
-        _, _, docs, rows, which = self.entries
-        open_ = np.flatnonzero(self.answers[2] == CONTESTED)
-        rows = rows[open_]
+        _, _, docs, _, which = self.entries
+        rows = np.flatnonzero((self.answers[2] == CONTESTED)[which] & (self.doc == docs[which]))
         counts = self.last[rows] - self.first[rows] + 1
         self.starts = np.repeat(self.first[rows] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-        owners = np.repeat(docs[open_], counts)
+        owners = np.repeat(self.doc[rows], counts)
         keys = self._hash(self.starts, self.starts + LENGTH)
         self.string_docs, self.string_entries = owners, _distinct(keys % self.tasks, keys, owners)
 
