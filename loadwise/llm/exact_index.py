@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from loadwise.llm.shared import new_folder, stage, table
 
+DIGESTS_PER_BUCKET = 2_000_000
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else; texts of single-byte characters take the faster `lower`."""
@@ -42,7 +44,13 @@ class DigestIndex:
 
     spark: SparkSession
     path: str
-    buckets: int = 64
+    buckets: int = 8
+
+    @staticmethod
+    def fresh(docs: DataFrame) -> DigestIndex:
+        """A new index with a bucket for every two million documents of its first batch, and eight at least."""
+        spark = docs.sparkSession
+        return DigestIndex(spark, new_folder(spark, "digest_index"), 8 + docs.count() // DIGESTS_PER_BUCKET)
 
     @property
     def name(self) -> str:
@@ -92,7 +100,8 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the document that stays for its text, judged by a fresh index."""
-    return deduplicate(table(spark, folder, "documents"), DigestIndex(spark, new_folder(spark, "digest_index")))
+    docs = table(spark, folder, "documents")
+    return deduplicate(docs, DigestIndex.fresh(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -101,6 +110,6 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     Rows that share a doc_id go only if none of them stays. Rows without a doc_id cannot be referred
     to, so they always stay.
     """
-    verdicts = deduplicate(docs, DigestIndex(spark, new_folder(spark, "digest_index")))
+    verdicts = deduplicate(docs, DigestIndex.fresh(docs))
     dropped = verdicts.groupBy("doc_id").agg(F.max("kept").alias("stays")).filter(~F.col("stays")).select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates()
