@@ -54,7 +54,7 @@ def parity_bitmaps(grams: np.ndarray, sizes: np.ndarray, percent: int) -> list[b
     The length is a power of two and grows with the set and with the difference that is allowed, so that
     unrelated sets differ in more than twice the bits that similar ones may.
     """
-    wanted = np.maximum(2 * sizes, 64)
+    wanted = np.maximum(sizes * (100 - percent) / 20, 64)
     bits = 1 << np.ceil(np.log2(wanted)).astype(np.int64)
     ends = np.cumsum(bits)
     places = np.repeat(ends - bits, sizes) + (grams & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
@@ -109,7 +109,7 @@ def rarity_classes(described: DataFrame) -> np.ndarray:
     counts = np.ones(RARITY_CELLS)
     for row in summed:
         counts[row["slice"] * RARITY_SLICE:][:RARITY_SLICE] += np.frombuffer(row["counts"], "<i8")
-    return np.clip(2 * np.log2(counts / np.median(counts)), 0, 15).astype(np.uint8)
+    return np.clip(4 * np.log2(counts / np.median(counts)), 0, 15).astype(np.uint8)
 
 
 def rare_prefixes(width: int, percent: int, buckets: int, classes: Broadcast):
