@@ -3,15 +3,16 @@
 import pytest
 
 from compare import assert_same, duck, rows_of_duck, rows_of_spark
-from loadwise.jobs import daily, ingest, marts, quality, reports
+from loadwise.jobs import daily, ingest, insights, marts, quality, reports
 from loadwise.jobs.daily_sql import DAILY_SQL
 from loadwise.jobs.ingest_sql import INGEST_SQL
+from loadwise.jobs.insights_sql import INSIGHT_SQL
 from loadwise.jobs.marts_sql import MART_SQL
 from loadwise.jobs.quality_sql import QUALITY_SQL
 from loadwise.jobs.reports_sql import REPORT_SQL
 
-SQL = {**MART_SQL, **REPORT_SQL, **INGEST_SQL, **QUALITY_SQL, **DAILY_SQL}
-MODULES = (marts, reports, ingest, quality, daily)
+SQL = {**MART_SQL, **REPORT_SQL, **INGEST_SQL, **QUALITY_SQL, **DAILY_SQL, **INSIGHT_SQL}
+MODULES = (marts, reports, ingest, quality, daily, insights)
 SLOW = {"daily_refresh", "apply_fetched_batch", "refresh_mart_range", "replace_civil_range", "purge_civil_range"}
 
 

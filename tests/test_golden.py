@@ -5,9 +5,9 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from loadwise.functions.json_text import array_element_texts
+from loadwise.functions.json_text import array_element_texts, describe_page
 from loadwise.operators import quality as q
-from loadwise.plans import ingest, marts, reports, staging
+from loadwise.plans import ingest, insights, marts, reports, staging
 
 D0 = date(2026, 1, 1)
 LOAD = "subject_id bigint, activity_date date, load bigint"
@@ -263,3 +263,20 @@ def test_monthly_load_averages_daily_ratios(spark):
     days = [(1, date(2026, 1, 31), 10, None), (1, date(2026, 2, 1), 4, 1.0), (1, date(2026, 2, 2), 0, 0.5)]
     rows = reports.monthly_load(spark.createDataFrame(days, "subject_id bigint, d date, load bigint, acwr double")).collect()
     assert {(r.month_start, r.load, r.avg_acwr) for r in rows} == {(date(2026, 1, 1), 10, None), (date(2026, 2, 1), 4, 0.75)}
+
+
+def test_forecast_repeats_the_median_and_extends_the_calendar(spark):
+    rows = [(1, D0 + timedelta(days=i), 14) for i in range(26)] + [(2, D0, 5)]
+    ratios = spark.createDataFrame(rows, "subject_id bigint, d date, load bigint")
+    out = {(r.subject_id, r.d): r for r in insights.load_forecast(ratios, D0 + timedelta(days=25)).collect()}
+    assert len(out) == 14
+    assert out[1, D0 + timedelta(days=26)].forecast_acwr is None
+    assert (out[1, D0 + timedelta(days=27)].forecast_load, out[1, D0 + timedelta(days=27)].forecast_acwr) == (14.0, 1.0)
+    assert out[2, D0 + timedelta(days=32)].forecast_load == 0.0
+
+
+def test_page_descriptions():
+    assert describe_page('{"dataPoints": [{}, {}], "nextPageToken": "x"}') == (True, 2, True)
+    assert describe_page('{"nextPageToken": ""}') == (True, 0, False)
+    for body in (None, "", "[]", '{"dataPoints": [{}', '{"dataPoints": null}', '{"a": NaN}', "{} {}"):
+        assert describe_page(body) == (False, 0, False)
