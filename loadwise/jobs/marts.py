@@ -57,24 +57,27 @@ def exercise_monthly_job(spark: SparkSession, folder: str, out: str | None = Non
     return write_mart(_marts(spark, folder).exercise_monthly, out or new_location(spark, "exercise_monthly"))
 
 
+def _audited(mart: DataFrame, name: str, filled: list[str], grain: str | None, out: str | None) -> DataFrame:
+    """Write ``mart`` aside, audit it there, and only then replace the table at ``out``."""
+    staged = write_mart(mart, new_location(mart.sparkSession, name))
+    require_not_null(staged, name, filled)
+    if grain:
+        require_unique(staged, name, ["subject_id"], grain)
+    return write_mart(staged, out) if out else staged
+
+
 def acwr_daily_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild the workload-ratio mart in full; a NULL or repeated grain stops publication."""
-    written = write_mart(_marts(spark, folder).acwr_daily, out or new_location(spark, "acwr_daily"))
-    require_not_null(written, "acwr_daily", ["subject_id", "d", "load"])
-    require_unique(written, "acwr_daily", ["subject_id"], "d")
-    return written
+    return _audited(_marts(spark, folder).acwr_daily, "acwr_daily", ["subject_id", "d", "load"], "d", out)
 
 
 def strength_weekly_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild the Sunday-week strength mart in full; a NULL or repeated grain stops publication."""
-    written = write_mart(_marts(spark, folder).strength_weekly, out or new_location(spark, "strength_weekly"))
-    require_not_null(written, "strength_weekly", ["subject_id", "week_start", "sessions"])
-    require_unique(written, "strength_weekly", ["subject_id"], "week_start")
-    return written
+    return _audited(_marts(spark, folder).strength_weekly, "strength_weekly", ["subject_id", "week_start", "sessions"],
+                    "week_start", out)
 
 
 def strength_streak_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild the streak mart in full; a NULL streak stops publication."""
-    written = write_mart(_marts(spark, folder).strength_streak, out or new_location(spark, "strength_streak"))
-    require_not_null(written, "strength_streak", ["subject_id", "current_streak_weeks", "best_streak_weeks"])
-    return written
+    return _audited(_marts(spark, folder).strength_streak, "strength_streak",
+                    ["subject_id", "current_streak_weeks", "best_streak_weeks"], None, out)

@@ -20,9 +20,9 @@ from loadwise.functions.payloads import FEEDS, point_start_date
 from loadwise.plans import ingest
 from loadwise.plans.audits import not_null_report, steps_has_rows, unique_report
 from loadwise.plans.build import DAILY_MARTS, DERIVED_MARTS, DerivedMarts, MartSet
-from loadwise.sources.marts_io import read_back, refresh_dates, write_mart
+from loadwise.sources.marts_io import read_back, write_mart
 from loadwise.session import shared_root
-from loadwise.sources.raw_store import RawStore
+from loadwise.sources.raw_store import RawStore, create_marker, path_exists, subfolders
 
 log = logging.getLogger(__name__)
 
@@ -36,12 +36,12 @@ MART_FEED = {
 }
 
 
-class Warehouse:
-    """Marts stored as Parquet tables under one folder, one subfolder per mart."""
+class Build:
+    """One set of marts and reports below its own folder."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
 
     def table_path(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -52,23 +52,77 @@ class Warehouse:
     def read(self, name: str, like: DataFrame) -> DataFrame:
         return read_back(self.spark, self.table_path(name), like)
 
+    def mark(self, marker: str) -> None:
+        create_marker(self.spark, self.table_path(marker))
+
+
+class Warehouse:
+    """Builds of the ten marts below one folder, of which one is published.
+
+    A build is written beside the published one. Creating its ``PUBLISHED``
+    marker is a single step, so readers find all ten marts of one build or all
+    of the other. A build that failed its audits is ``COMPLETE`` but not
+    published; the next run continues from it, since its marts belong to the
+    raw rows as stored.
+    """
+
+    COMPLETE = "_COMPLETE"
+    PUBLISHED = "_PUBLISHED"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _numbers(self, marker: str | None = None) -> list[int]:
+        numbers = sorted(int(x.removeprefix("build-")) for x in subfolders(self.spark, self.path) if x.startswith("build-"))
+        return [n for n in numbers if marker is None or path_exists(self.spark, self._build(n).table_path(marker))]
+
+    def _build(self, number: int) -> Build:
+        return Build(self.spark, f"{self.path}/build-{number:08d}")
+
+    def new_build(self) -> Build:
+        return self._build(max(self._numbers(), default=0) + 1)
+
+    def newest(self, marker: str) -> Build:
+        numbers = self._numbers(marker)
+        if not numbers:
+            raise ValueError(f"no build with {marker} in {self.path}")
+        return self._build(numbers[-1])
+
+    def published(self) -> Build:
+        return self.newest(self.PUBLISHED)
+
+    def dates_to_refresh(self) -> dict[str, list]:
+        """Per feed, the dates touched since the newest complete build, runs that stopped half-way included."""
+        done = self._numbers(self.COMPLETE)[-1]
+        dates: dict[str, set] = {feed: set() for feed in FEEDS}
+        for n in self._numbers():
+            touched = self._build(n).table_path(TOUCHED)
+            if n > done and path_exists(self.spark, f"{touched}/_SUCCESS"):
+                for r in self.spark.read.schema("feed string, activity_date date").parquet(touched).collect():
+                    dates[r.feed].add(r.activity_date)
+        return {feed: sorted(d for d in days if d is not None) for feed, days in dates.items()}
+
+
+TOUCHED = "touched_dates"
 
 # Point names are broadcast to narrow the exercise refresh up to this many.
 MAX_BROADCAST_POINTS = 1_000_000
 
 
-def rows_starting_on(rows: DataFrame, feed: str, dates, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Stored raw rows of ``feed`` whose point starts on one of the local ``dates``.
+def rows_starting_on(rows: DataFrame, feed: str, dates, tz: str = DEFAULT_TZ, undated: bool = False) -> DataFrame:
+    """Stored raw rows of ``feed`` whose point starts on one of the local ``dates``, or with ``undated`` on no known date.
 
     Uses the store's ``start_date`` column, so the filter reaches the Parquet
     scan; rows stored without one are parsed instead.
     """
     days = list(dates)
     computed = point_start_date(F.col("raw"), feed, tz)
+    wanted = computed.isin(days) | computed.isNull() if undated else computed.isin(days)
     if "start_date" not in rows.columns or tz != DEFAULT_TZ:
-        return rows.where(computed.isin(days))
+        return rows.where(wanted)
     stored = F.col("start_date")
-    return rows.where(stored.isin(days) | (stored.isNull() & computed.isin(days)))
+    return rows.where(stored.isin(days) | (stored.isNull() & wanted))
 
 
 def exercise_rows_for_dates(exercise_raw: DataFrame, dates, tz: str = DEFAULT_TZ,
@@ -95,13 +149,16 @@ def rows_for_dates(store: RawStore, dates_by_feed: dict[str, list], tz: str = DE
     text, so every version of a point starts on the same day and only rows
     starting on a listed date matter. Exercise points deduplicate by name
     across days, so every version of a point with one version on a listed date
-    is kept. A feed without dates gives no rows.
+    is kept. A feed without dates gives no rows, but for steps without a
+    readable start: the daily steps mart counts them under no date.
     """
     out = {}
     for feed in FEEDS:
         rows = store.feed(feed)
         dates = sorted(dates_by_feed.get(feed, []))
-        if not dates:
+        if feed == "steps":
+            out[feed] = rows_starting_on(rows, feed, dates, tz, undated=True).select("subject_id", "name", "raw")
+        elif not dates:
             out[feed] = rows.where(F.lit(False)).select("subject_id", "name", "raw")
         elif feed == "exercise":
             out[feed] = exercise_rows_for_dates(rows, dates, tz)
@@ -117,33 +174,51 @@ def store_marts(store: RawStore, subjects: DataFrame) -> MartSet:
 
 
 def build_all(store: RawStore, subjects: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Full build: daily marts from the raw feeds, derived marts from the stored daily marts."""
+    """Full build, published: daily marts from the raw feeds, derived marts from the stored daily marts."""
+    build = warehouse.new_build()
     fresh = store_marts(store, subjects).persist_staging()
-    daily = {name: warehouse.write(name, fresh.mart(name)) for name in DAILY_MARTS}
+    daily = {name: build.write(name, fresh.mart(name)) for name in DAILY_MARTS}
     fresh.unpersist_staging()
     derived = DerivedMarts(daily, subjects)
-    return {**daily, **{name: warehouse.write(name, derived.mart(name)) for name in DERIVED_MARTS}}
+    marts = {**daily, **{name: build.write(name, derived.mart(name)) for name in DERIVED_MARTS}}
+    build.mark(Warehouse.COMPLETE)
+    build.mark(Warehouse.PUBLISHED)
+    return marts
 
 
 @dataclass
 class DailyRunReport:
-    """What one daily run did."""
+    """What one daily run did; ``violations`` holds every finding of each audit."""
 
     marts: dict[str, DataFrame]
+    freshness: DataFrame
+    violations: dict[str, DataFrame]
     refreshed_dates: dict[str, list] = field(default_factory=dict)
     freshness_failed: bool = False
-    audits_passed: bool = True
     published: bool = False
 
 
+def audit_build(build: Build, marts: dict[str, DataFrame], subjects: DataFrame, steps_dates: list) -> dict[str, DataFrame]:
+    """Store every violation of the blocking audits beside the marts and return them per audit."""
+    found = {
+        "null_values": not_null_report(marts).where(~F.col("passed")),
+        "repeated_grain": unique_report(marts),
+    }
+    if steps_dates:
+        has_rows = steps_has_rows(marts["steps_daily"], subjects, steps_dates[0], steps_dates[-1])
+        found["no_steps_in_range"] = has_rows.where(~F.col("passed"))
+    return {name: build.write(f"audit_{name}", rows) for name, rows in found.items()}
+
+
 def daily_run(store: RawStore, warehouse: Warehouse, subjects: DataFrame, fetch_log: DataFrame,
               api_pages: DataFrame, run_end, expected_date, apply) -> DailyRunReport:
     """Run the daily job over an existing store and warehouse.
 
     ``apply(store, fetch_log, api_pages, run_end, landed=points)`` applies the
-    batch to the store, given the pages already parsed into points. Touched
-    local dates are taken from the batch before it is applied, comparing
-    stored rows with the rows after the batch.
+    batch to the store, given the pages already parsed into points. The touched
+    local dates are stored before that, so a run that stops later leaves them
+    to the next one. All marts go to a new build, which is published only when
+    no audit finds a violation.
     """
     shared_root(store.spark)  # checkpoint() below writes to the shared folder
     # Parse the pages once: the touched dates, the rewritten partitions and the
@@ -152,42 +227,40 @@ def daily_run(store: RawStore, warehouse: Warehouse, subjects: DataFrame, fetch_
     before = {feed: store.feed(feed).drop("feed") for feed in FEEDS}
     after = ingest.apply_batch(before, fetch_log, api_pages, run_end, landed=landed)
     touched = ingest.touched_dates(before, after.feeds, parts=ingest.batch_partitions(after))
-    per_feed: dict[str, list] = {feed: [] for feed in FEEDS}
-    for r in touched.select("feed", "activity_date").distinct().collect():
-        per_feed[r.feed].append(r.activity_date)
+    last = warehouse.newest(Warehouse.COMPLETE)
+    build = warehouse.new_build()
+    build.write(TOUCHED, touched.select("feed", "activity_date").distinct())
+    per_feed = warehouse.dates_to_refresh()
 
     apply(store, fetch_log, api_pages, run_end, landed=landed)
 
-    gate = ingest.freshness({f: store.feed(f).drop("feed") for f in FEEDS}, subjects, expected_date)
+    gate = build.write("freshness", ingest.freshness({f: store.feed(f).drop("feed") for f in FEEDS}, subjects, expected_date))
     counts = {r.status: r[1] for r in gate.groupBy("status").count().collect()}
     failed_gate = counts.get("error_steps", 0) + counts.get("error_azm", 0) > 0
     if failed_gate:
-        log.error("freshness gate failed: %s", counts)
+        log.error("freshness gate failed: %s; all subjects in %s", counts, build.table_path("freshness"))
 
     narrowed = rows_for_dates(store, per_feed)
     fresh = MartSet(narrowed["exercise"], narrowed["steps"], narrowed["active_zone_minutes"], subjects)
     fresh.persist_staging()
-    refreshed = {}
-    for name in DAILY_MARTS:
-        dates = sorted(per_feed[MART_FEED[name]])
-        refreshed[name] = dates
-        if dates:
-            refresh_dates(warehouse.table_path(name), fresh.mart(name), "activity_date", dates)
+    refreshed = {name: per_feed[MART_FEED[name]] for name in DAILY_MARTS}
+    daily = {}
+    for name, dates in refreshed.items():
+        new = fresh.mart(name)
+        again = F.col("activity_date").isin(dates) | F.col("activity_date").isNull()
+        kept = last.read(name, new).where(~again)
+        daily[name] = build.write(name, kept.unionByName(new.where(again)))
     fresh.unpersist_staging()
-    daily = {name: warehouse.read(name, fresh.mart(name)) for name in DAILY_MARTS}
     derived = DerivedMarts(daily, subjects)
-    marts = {**daily, **{name: warehouse.write(name, derived.mart(name)) for name in DERIVED_MARTS}}
-
-    nulls = not_null_report(marts).where(~F.col("passed")).limit(20).collect()
-    repeats = unique_report(marts).limit(20).collect()
-    steps_dates = refreshed["steps_daily"]
-    missing = []
-    if steps_dates:
-        missing = steps_has_rows(marts["steps_daily"], subjects, steps_dates[0], steps_dates[-1]).where(
-            ~F.col("passed")).limit(20).collect()
-    for problem, rows in (("NULL values", nulls), ("repeated grain", repeats), ("no steps in the refreshed range", missing)):
-        if rows:
-            log.error("audit failed, %s: %s", problem, [tuple(r) for r in rows])
-    ok = not nulls and not repeats and not missing
-    return DailyRunReport(marts=marts, refreshed_dates=refreshed, freshness_failed=failed_gate,
-                          audits_passed=ok, published=ok)
+    marts = {**daily, **{name: build.write(name, derived.mart(name)) for name in DERIVED_MARTS}}
+    build.mark(Warehouse.COMPLETE)
+
+    violations = audit_build(build, marts, subjects, refreshed["steps_daily"])
+    found = {name: rows.count() for name, rows in violations.items()}
+    passed = not any(found.values())
+    if passed:
+        build.mark(Warehouse.PUBLISHED)
+    else:
+        log.error("not published, audit violations: %s; all of them in %s", found, build.path)
+    return DailyRunReport(marts=marts, freshness=gate, violations=violations, refreshed_dates=refreshed,
+                          freshness_failed=failed_gate, published=passed)

@@ -8,7 +8,7 @@ from loadwise.operators import quality as q
 from loadwise.plans.build import ALL_MARTS, MartSet
 from loadwise.plans.daily import Warehouse, build_all, daily_run, store_marts
 from loadwise.session import new_location
-from loadwise.sources.tables import Tables
+from loadwise.sources.tables import SCHEMAS, Tables
 
 
 def test_replaying_a_batch_changes_nothing(spark, data_root):
@@ -33,6 +33,29 @@ def test_daily_run_equals_full_rebuild(spark, data_root):
         assert_same(rows_of_spark(report.marts[name]), rows_of_spark(full.mart(name).select(*report.marts[name].columns)))
 
 
+def test_marts_are_published_only_when_audits_pass(spark, data_root, tmp_path):
+    given = Tables(spark, f"{data_root}/sf0.001")
+    for name in SCHEMAS:
+        rows = getattr(given, name)
+        if name.endswith("_raw"):
+            rows = rows.where(F.col("raw").contains('"2026-02-2'))
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    t = Tables(spark, str(tmp_path))
+    store = load_raw_store(spark, t.folder)
+    wh = Warehouse(spark, new_location(spark, "warehouse"))
+    build_all(store, t.subjects, wh)
+    first = wh.published().path
+    no_one = t.subjects.where(F.col("subject_id") < 0)
+    # A subject made up for the test, who never synced.
+    never_synced = spark.createDataFrame([(-1, "Nobody", None, None)], SCHEMAS["subjects"])
+    failing = daily_run(store, wh, never_synced, t.fetch_log, t.api_pages, RUN_END, REQUIRED_DAY, apply_to_store)
+    assert not failing.published and wh.published().path == first
+    assert failing.violations["no_steps_in_range"].count() == 1
+    passing = daily_run(store, wh, no_one, t.fetch_log, t.api_pages, RUN_END, REQUIRED_DAY, apply_to_store)
+    assert passing.published and wh.published().path != first
+    assert_same(rows_of_spark(passing.marts["steps_daily"]), rows_of_spark(store_marts(store, no_one).steps_daily))
+
+
 def test_keyed_run_equals_each_subject_alone(spark, data_root):
     t = Tables(spark, f"{data_root}/sf0.01")
     whole = MartSet.from_tables(t).acwr_daily
