@@ -104,7 +104,7 @@ def second_platform_steps(steps_raw: DataFrame, stg_steps: DataFrame) -> DataFra
         .select("subject_id", "raw", F.col("dataSource.platform").alias("platform"), F.col("steps.interval.startTime").alias("start_text"))
         .where(F.col("start_text").isNotNull() & ~F.col("platform").eqNullSafe(PRIMARY_PLATFORM))
     )
-    once = keep_first(others, by=["subject_id", "platform", "start_text"], order=[F.col("raw")], columns=["raw"])
+    once = keep_first(others, by=["subject_id", "platform", "start_text"], order=["raw"], columns=["raw"])
     at = F.unix_micros(to_instant(F.col("start_text")))
     count = F.get_json_object("raw", "$.steps.count").cast("bigint")
     points = once.select("subject_id", "platform", "start_text", at.alias("at"), count.alias("steps"))

@@ -34,7 +34,7 @@ def stage_exercise(exercise_raw: DataFrame, keys: Sequence[str] = SUBJECT) -> Da
     winners = keep_first(
         exercise_raw.select(*keys, "name", "raw", updated.alias("update_time")),
         by=[*keys, "name"],
-        order=[F.col("update_time").isNull(), -F.unix_micros("update_time"), F.col("raw")],
+        order=[F.col("update_time").isNull(), -F.unix_micros("update_time"), "raw"],
         columns=["raw"],
     )
     e = F.col("exercise")
@@ -72,7 +72,7 @@ def stage_steps(steps_raw: DataFrame, keys: Sequence[str] = SUBJECT,
         .where((F.col("dataSource.platform") == platform) & F.col("steps.interval.startTime").isNotNull())
         .select(*keys, "raw", F.col("steps.interval.startTime").alias("start_text"))
     )
-    winners = keep_first(kept, by=[*keys, "start_text"], order=[F.col("raw")], columns=["raw"])
+    winners = keep_first(kept, by=[*keys, "start_text"], order=["raw"], columns=["raw"])
     s = F.col("steps")
     return winners.select(*keys, "start_text", parse_once(F.col("raw"), STEPS_POINT)).select(
         *keys,
@@ -95,7 +95,7 @@ def stage_azm(azm_raw: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
         head["activeZoneMinutes"]["interval"]["startTime"].alias("start_text"),
         head["activeZoneMinutes"]["heartRateZone"].alias("heart_rate_zone"),
     )
-    winners = keep_first(keyed, by=[*keys, "start_text", "heart_rate_zone"], order=[F.col("raw")], columns=["raw"])
+    winners = keep_first(keyed, by=[*keys, "start_text", "heart_rate_zone"], order=["raw"], columns=["raw"])
     a = F.col("activeZoneMinutes")
     return winners.select(*keys, "start_text", "heart_rate_zone", parse_once(F.col("raw"), AZM_POINT)).select(
         *keys,

@@ -50,3 +50,8 @@ def test_freshness_gate_skips_other_days_of_the_store(spark, data_root):
     full = ingest.freshness({f: store.feed(f).drop("feed", "start_date") for f in FEEDS},
                             Tables(spark, folder).subjects, REQUIRED_DAY)
     assert sorted(map(tuple, gate.collect())) == sorted(map(tuple, full.collect()))
+
+
+def test_dedup_shuffles_the_raw_text_once(spark, data_root):
+    text = plan(MartSet.from_tables(Tables(spark, f"{data_root}/sf0.001")).stg_steps)
+    assert "_order0" not in text and "partial_min(struct(raw, raw#" in text
