@@ -26,23 +26,28 @@ def refresh_mart_range_job(spark: SparkSession, folder: str, start=date(2026, 2,
     return read_back(spark, path, old)
 
 
-def export_marts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every mart in full to its own folder and return each extract's row count."""
+def export_marts_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every mart in full to its own folder and return each extract's row count.
+
+    With ``out``, the extracts take the place of those exported there before, all ten at once:
+    ``Warehouse(spark, out).published()`` is always one whole export.
+    """
     tables = Tables(spark, folder)
-    root = new_location(spark, "extracts")
+    export = Warehouse(spark, out or new_location(spark, "extracts")).new_build()
     fresh = MartSet.from_tables(tables).persist_staging()
-    written = {name: write_mart(fresh.mart(name), f"{root}/{name}") for name in DAILY_MARTS}
+    written = {name: write_mart(fresh.mart(name), export.table_path(name)) for name in DAILY_MARTS}
     fresh.unpersist_staging()
     derived = DerivedMarts(written, tables.subjects)
     for name in ALL_MARTS:
         if name not in written:
-            written[name] = write_mart(derived.mart(name), f"{root}/{name}")
+            written[name] = write_mart(derived.mart(name), export.table_path(name))
+    export.mark(Warehouse.PUBLISHED)
     counts = [written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("mart"), "row_count")
               for name in ALL_MARTS]
-    out = counts[0]
+    total = counts[0]
     for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        total = total.unionByName(c)
+    return total
 
 
 def daily_refresh_job(spark: SparkSession, folder: str, run_end=RUN_END, expected_date=REQUIRED_DAY) -> DataFrame:

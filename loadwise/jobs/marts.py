@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwise.operators.quality import require_not_null, require_unique
@@ -10,6 +12,8 @@ from loadwise.session import new_location
 from loadwise.sources.marts_io import write_mart
 from loadwise.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 def _marts(spark: SparkSession, folder: str) -> MartSet:
     return MartSet.from_tables(Tables(spark, folder))
@@ -42,11 +46,19 @@ def _daily(name: str):
 
 exercise_daily_job = _daily("exercise_daily")
 exercise_daily_categorized_job = _daily("exercise_daily_categorized")
-steps_daily_job = _daily("steps_daily")
 load_daily_job = _daily("load_daily")
 strength_daily_job = _daily("strength_daily")
 
 
+def steps_daily_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Build the daily mart ``steps_daily``, partitioned by activity date; a build without rows never replaces ``out``."""
+    staged = write_mart(_marts(spark, folder).steps_daily, new_location(spark, "steps_daily"), "activity_date")
+    if staged.isEmpty():
+        log.error("the daily steps mart has no rows and was not published")
+        return staged
+    return write_mart(staged, out, "activity_date") if out else staged
+
+
 def exercise_weekly_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rebuild the Monday-week exercise mart in full."""
     return write_mart(_marts(spark, folder).exercise_weekly, out or new_location(spark, "exercise_weekly"))

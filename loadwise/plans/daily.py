@@ -20,9 +20,10 @@ from loadwise.functions.payloads import FEEDS, point_start_date
 from loadwise.plans import ingest
 from loadwise.plans.audits import not_null_report, steps_has_rows, unique_report
 from loadwise.plans.build import DAILY_MARTS, DERIVED_MARTS, DerivedMarts, MartSet
-from loadwise.sources.marts_io import read_back, write_mart
 from loadwise.session import shared_root
-from loadwise.sources.raw_store import RawStore, create_marker, path_exists, subfolders
+from loadwise.sources.files import create_marker, path_exists, subfolders
+from loadwise.sources.marts_io import read_back, write_mart
+from loadwise.sources.raw_store import RawStore
 
 log = logging.getLogger(__name__)
 
@@ -106,9 +107,6 @@ class Warehouse:
 
 TOUCHED = "touched_dates"
 
-# Point names are broadcast to narrow the exercise refresh up to this many.
-MAX_BROADCAST_POINTS = 1_000_000
-
 
 def rows_starting_on(rows: DataFrame, feed: str, dates, tz: str = DEFAULT_TZ, undated: bool = False) -> DataFrame:
     """Stored raw rows of ``feed`` whose point starts on one of the local ``dates``, or with ``undated`` on no known date.
@@ -125,8 +123,7 @@ def rows_starting_on(rows: DataFrame, feed: str, dates, tz: str = DEFAULT_TZ, un
     return rows.where(stored.isin(days) | (stored.isNull() & wanted))
 
 
-def exercise_rows_for_dates(exercise_raw: DataFrame, dates, tz: str = DEFAULT_TZ,
-                            max_broadcast: int = MAX_BROADCAST_POINTS) -> DataFrame:
+def exercise_rows_for_dates(exercise_raw: DataFrame, dates, tz: str = DEFAULT_TZ) -> DataFrame:
     """Every stored version of the exercise points that may win on one of ``dates``.
 
     A point's winning version is one of its versions, so a point that wins on a
@@ -136,8 +133,6 @@ def exercise_rows_for_dates(exercise_raw: DataFrame, dates, tz: str = DEFAULT_TZ
     """
     on_dates = rows_starting_on(exercise_raw, "exercise", dates, tz)
     points = on_dates.select(F.col("subject_id").alias("_s"), F.col("name").alias("_n")).distinct()
-    if points.limit(max_broadcast + 1).count() <= max_broadcast:
-        points = F.broadcast(points)
     same = (exercise_raw["subject_id"] == points["_s"]) & exercise_raw["name"].eqNullSafe(points["_n"])
     return exercise_raw.join(points, same, "left_semi").select("subject_id", "name", "raw")
 
@@ -235,10 +230,7 @@ def daily_run(store: RawStore, warehouse: Warehouse, subjects: DataFrame, fetch_
     apply(store, fetch_log, api_pages, run_end, landed=landed)
 
     gate = build.write("freshness", ingest.freshness({f: store.feed(f).drop("feed") for f in FEEDS}, subjects, expected_date))
-    counts = {r.status: r[1] for r in gate.groupBy("status").count().collect()}
-    failed_gate = counts.get("error_steps", 0) + counts.get("error_azm", 0) > 0
-    if failed_gate:
-        log.error("freshness gate failed: %s; all subjects in %s", counts, build.table_path("freshness"))
+    failed_gate = ingest.freshness_failed(gate, build.table_path("freshness"))
 
     narrowed = rows_for_dates(store, per_feed)
     fresh = MartSet(narrowed["exercise"], narrowed["steps"], narrowed["active_zone_minutes"], subjects)

@@ -2,8 +2,7 @@
 
 A daily mart is a Parquet table partitioned by its date column. A rebuild
 overwrites the table; a range refresh replaces just the partitions of the
-range, and clears range dates that have no new rows, because dynamic partition
-overwrite leaves partitions absent from the new rows untouched.
+range, and clears range dates that have no new rows.
 """
 
 from __future__ import annotations
@@ -14,19 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwise.functions.dates import as_date
-
-# Cap on rows per written file, so one busy date does not become one huge file.
-MAX_RECORDS_PER_FILE = 5_000_000
-
-
-def for_partitioned_write(df: DataFrame, *columns: str) -> DataFrame:
-    """Group rows by the partition columns for a partitioned write, in evenly sized tasks.
-
-    The ``rebalance`` hint lets adaptive execution split a busy date over
-    several tasks and merge quiet ones, so a few dates do not cap the write
-    parallelism and no task writes a file per date it happens to hold.
-    """
-    return df.hint("rebalance", *columns)
+from loadwise.sources.partitions import MAX_RECORDS_PER_FILE, PartitionedTable, for_partitioned_write
 
 
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -57,26 +44,14 @@ def date_range(start, end) -> list[date]:
 def refresh_dates(path: str, fresh: DataFrame, column: str, dates) -> dict:
     """Replace the listed dates of the date-partitioned table at ``path`` with the rows of ``fresh``.
 
-    Rows of ``fresh`` on other dates are ignored. Dates with new rows are
-    rewritten by dynamic partition overwrite; dates without new rows are
-    cleared by overwriting their partition with no rows. No other partition is
-    touched. Returns the number of rows written and the dates cleared.
+    Rows of ``fresh`` on other dates are ignored. Dates without new rows are
+    cleared and no other partition is touched. Returns the number of rows
+    written and the dates cleared.
     """
-    spark = fresh.sparkSession
     days = sorted({as_date(d) for d in dates})
-    if not days:
-        return {"written": 0, "cleared": []}
-    selected = fresh.where(F.col(column).isin(days))
-    # One count per listed date, so at most as many rows as dates.
-    per_day = {r[0]: r[1] for r in selected.groupBy(column).count().collect()}
-    if per_day:
-        (for_partitioned_write(selected, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).partitionBy(column).parquet(path))
-    empty = spark.createDataFrame([], selected.drop(column).schema)
-    cleared = [d for d in days if d not in per_day]
-    for d in cleared:
-        empty.write.mode("overwrite").parquet(f"{path}/{column}={d.isoformat()}")
-    return {"written": sum(per_day.values()), "cleared": cleared}
+    table = PartitionedTable(fresh.sparkSession, path, fresh.schema, [column])
+    written = table.replace(fresh.where(F.col(column).isin(days)), [(d,) for d in days])
+    return {"written": sum(written.values()), "cleared": [d for d in days if (d,) not in written]}
 
 
 def refresh_range(path: str, fresh: DataFrame, column: str, start, end) -> dict:

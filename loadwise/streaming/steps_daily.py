@@ -28,8 +28,8 @@ from loadwise.functions.payloads import parse_once
 from loadwise.operators.dedup import keep_first
 from loadwise.plans.staging import PRIMARY_PLATFORM
 from loadwise.session import new_location
-from loadwise.sources.marts_io import for_partitioned_write, refresh_dates
-from loadwise.sources.raw_store import path_exists, remove_own_folder
+from loadwise.sources.files import path_exists, remove_own_folder
+from loadwise.sources.partitions import PartitionedTable
 from loadwise.sources.tables import RAW_SCHEMA
 
 MART_SCHEMA = "subject_id bigint, activity_date date, steps bigint"
@@ -47,7 +47,7 @@ def candidate_rows(raw_rows: DataFrame, tz: str = DEFAULT_TZ, platform: str = PR
 
 
 def _best(rows: DataFrame) -> DataFrame:
-    return keep_first(rows, ["subject_id", "start_text"], [F.col("raw")], ["raw", "steps", "activity_date"])
+    return keep_first(rows, ["subject_id", "start_text"], ["raw"], ["raw", "steps", "activity_date"])
 
 
 def _on_dates(days: list) -> F.Column:
@@ -59,6 +59,8 @@ def _on_dates(days: list) -> F.Column:
 
 def apply_micro_batch(spark: SparkSession, batch: DataFrame, winners_path: str, mart_path: str, tz: str = DEFAULT_TZ) -> None:
     """Merge one micro-batch of raw step rows into the winners table and refresh the mart's touched dates."""
+    # Opened first: the winners of an interrupted micro-batch must be complete before they are merged again.
+    winners = PartitionedTable(spark, winners_path, WINNERS_SCHEMA, ["activity_date"])
     fresh = _best(candidate_rows(batch, tz))
     staged_new = new_location(spark, "steps-candidates")
     fresh.write.mode("overwrite").parquet(staged_new)
@@ -73,19 +75,11 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, winners_path: str,
         merged = _best(stored.unionByName(fresh))
     else:
         merged = fresh
-    staged = new_location(spark, "steps-winners")
-    merged.write.mode("overwrite").parquet(staged)
-    merged = spark.read.schema(WINNERS_SCHEMA).parquet(staged)
-    (for_partitioned_write(merged, "activity_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("activity_date").parquet(winners_path))
-    totals = merged.groupBy("subject_id", "activity_date").agg(F.sum("steps").alias("steps"))
-    known = [d for d in days if d is not None]
-    refresh_dates(mart_path, totals.where(F.col("activity_date").isNotNull()), "activity_date", known)
-    if None in days:
-        nulls = totals.where(F.col("activity_date").isNull())
-        (nulls.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("activity_date").parquet(mart_path))
-    remove_own_folder(spark, staged)
+    touched = [(d,) for d in days]
+    winners.replace(merged, touched)
+    best = spark.read.schema(WINNERS_SCHEMA).parquet(winners_path).where(_on_dates(days))
+    totals = best.groupBy("subject_id", "activity_date").agg(F.sum("steps").alias("steps"))
+    PartitionedTable(spark, mart_path, MART_SCHEMA, ["activity_date"]).replace(totals, touched)
     remove_own_folder(spark, staged_new)
 
 
