@@ -124,3 +124,31 @@ def test_passages_are_found_exactly_and_nearly(spark, make_docs, words):
     assert set(got) == {(2, 1), (3, 1)}
     assert (got[2, 1].first_word, got[2, 1].n_words, got[2, 1].similarity) == (30, 60, 1.0)
     assert got[3, 1].similarity >= 0.8
+
+
+def brute_covered(rows):
+    """Words of each document in fifty or more of which an earlier document has eight ninths of the runs."""
+    runs = {i: [tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)] for i, t in rows}
+    out = set()
+    for i, own in runs.items():
+        for j in (j for j in runs if j < i):
+            other = set(runs[j])
+            total = np.cumsum([0, *(r in other for r in own)]).tolist()
+            out |= {(i, j) for a in range(len(own)) for b in range(a + 46, len(own) + 1) if 9 * (total[b] - total[a]) >= 8 * (b - a)}
+    return out
+
+
+def test_passages_behind_frequent_lines_and_in_a_chain(spark, make_docs, words):
+    alone, footers = [], []
+    for group in range(10):
+        lines = [words(500000 + 100 * group + 20 * k, 20) for k in range(3)]
+        alone += [(3 * group + k, " ".join(words(3000 * group + 1000 * k, 40) + lines[k])) for k in range(3)]
+        footers += [(100 + i, " ".join(words(100000 + 1000 * i, 10) + sum(lines, []))) for i in (2 * group, 2 * group + 1)]
+    chain, text = [], words(90000, 60)
+    for i in range(50, 56):
+        chain.append((i, " ".join(text)))
+        text = [*text[:9 * (i - 50) + 5], f"edit{i}", *text[9 * (i - 50) + 6:]]
+    rows = alone + footers + chain
+    got = {(r.doc_id, r.like_doc_id) for r in compact_windows.similar_passages(make_docs(rows)).collect()}
+    brute = brute_covered(rows)
+    assert got <= brute and {i for i, _ in got} == {i for i, _ in brute} == {*range(101, 120, 2), *range(51, 56)}
