@@ -152,3 +152,14 @@ def test_passages_behind_frequent_lines_and_in_a_chain(spark, make_docs, words):
     got = {(r.doc_id, r.like_doc_id) for r in compact_windows.similar_passages(make_docs(rows)).collect()}
     brute = brute_covered(rows)
     assert got <= brute and {i for i, _ in got} == {i for i, _ in brute} == {*range(101, 120, 2), *range(51, 56)}
+
+
+def test_passages_with_a_replaced_phrase_or_an_edit_near_the_end(spark, make_docs, words):
+    long, short = words(0, 100), words(1000, 52)
+    rows = [(1, " ".join(long)), (2, " ".join([*long[:47], *words(5000, 6), *long[53:]])),
+            (3, " ".join(short)), (4, " ".join([*short[:2], "edited", *short[3:]])),
+            (5, " ".join([*words(6000, 30), *short[:49], "edited", *short[50:], *words(7000, 30)]))]
+    got = {(r.doc_id, r.like_doc_id): r for r in compact_windows.similar_passages(make_docs(rows)).collect()}
+    assert {(2, 1), (4, 3), (5, 3)} <= set(got) and {i for i, _ in got} == {2, 4, 5}
+    assert (got[2, 1].first_word, got[2, 1].n_words) == (0, 100)
+    assert all(r.n_words >= 50 and r.similarity >= 0.8 for r in got.values())
