@@ -13,7 +13,7 @@ def _civil(raw: str, root: str) -> str:
 
 LAND_API_PAGES_SQL = f"""
 WITH a AS (
-  SELECT page_id, subject_id, feed, day, CAST(json_extract(body, '$.dataPoints') AS JSON[]) AS pts FROM api_pages
+  SELECT page_id, subject_id, feed, day, CAST(CASE WHEN json_valid(body) THEN json_extract(body, '$.dataPoints') END AS JSON[]) AS pts FROM api_pages
 ),
 e AS (SELECT page_id, subject_id, feed, day, pts, unnest(generate_series(1, len(pts))) AS i FROM a WHERE len(pts) > 0)
 SELECT page_id, CAST(i AS INTEGER) AS position, subject_id, feed, day,
@@ -44,15 +44,44 @@ SELECT subject_id, feed, day, attempts, CAST(final_status AS INTEGER) AS final_s
 FROM a
 """
 
+LANDING_CHECK_SQL = """
+WITH p AS (
+  SELECT *, CASE WHEN json_valid(body) THEN body END AS js FROM api_pages
+),
+q AS (
+  SELECT fetch_id, page_no, coalesce(json_type(js) = 'OBJECT' AND coalesce(json_type(js, '$.dataPoints'), 'ARRAY') = 'ARRAY', false) AS ok,
+    coalesce(json_array_length(js, '$.dataPoints'), 0) AS n, coalesce(json_extract_string(js, '$.nextPageToken'), '') <> '' AS more
+  FROM p
+),
+g AS (
+  SELECT fetch_id, count(*) AS pages, sum(CASE WHEN ok THEN n ELSE 0 END) AS points, bool_and(ok) AS ok,
+    list_sort(list(page_no)) = range(1, count(*) + 1) AND list(more ORDER BY page_no) = list_transform(range(1, count(*) + 1), lambda x: x < count(*)) AS whole
+  FROM q GROUP BY fetch_id
+)
+SELECT fetch_id, subject_id, feed, day, coalesce(pages, 0), CAST(coalesce(points, 0) AS BIGINT),
+  CASE WHEN pages IS NULL THEN 'no_pages' WHEN NOT ok THEN 'unreadable' WHEN NOT whole THEN 'incomplete'
+    WHEN points = 0 THEN 'empty' ELSE 'complete' END AS verdict
+FROM fetch_log LEFT JOIN g USING (fetch_id) WHERE http_status = 200
+"""
+
+# A successful fetch with missing or faulty pages counts as one without a response.
+FAULTLESS_LOG = f"""(
+  SELECT l.* REPLACE (CASE WHEN f.fetch_id IS NULL THEN l.http_status END AS http_status) FROM fetch_log l
+  LEFT JOIN (SELECT fetch_id FROM ({LANDING_CHECK_SQL}) WHERE verdict NOT IN ('complete', 'empty')) f USING (fetch_id)
+)"""
+
 APPLY_FETCHED_BATCH_SQL = f"""
-WITH r AS (SELECT subject_id, feed, day FROM ({FETCH_OUTCOMES_SQL}) WHERE action = 'replace' AND NOT subject_failed),
+WITH r AS (
+  SELECT subject_id, feed, day FROM ({FETCH_OUTCOMES_SQL.replace("fetch_log", FAULTLESS_LOG)})
+  WHERE action = 'replace' AND NOT subject_failed
+),
 s AS ({STORED_SQL}),
-l AS ({LAND_API_PAGES_SQL})
+l AS (SELECT l.* FROM ({LAND_API_PAGES_SQL}) l SEMI JOIN r USING (subject_id, feed, day))
 SELECT feed, subject_id, name, raw, civil_date FROM s
 WHERE NOT EXISTS (SELECT 1 FROM r WHERE r.subject_id = s.subject_id AND r.feed = s.feed AND r.day = s.civil_date)
+  AND NOT EXISTS (SELECT 1 FROM l WHERE l.subject_id = s.subject_id AND l.feed = s.feed AND l.raw = s.raw)
 UNION ALL
 SELECT feed, subject_id, name, raw, civil_date FROM l
-WHERE EXISTS (SELECT 1 FROM r WHERE r.subject_id = l.subject_id AND r.feed = l.feed AND r.day = l.day)
 """
 
 _LO = f"DATE '{REPLACE_START.isoformat()}'"

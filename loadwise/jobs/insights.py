@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwise.functions.payloads import FEEDS
-from loadwise.plans import insights
+from loadwise.plans import ingest, insights
 from loadwise.plans.build import MartSet
 from loadwise.session import new_location
 from loadwise.sources.marts_io import write_mart
@@ -29,8 +29,8 @@ def arrival_delay_job(spark: SparkSession, folder: str) -> DataFrame:
 def landing_check_job(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every successful fetch by its pages; pages of fetches that may not be applied are set aside."""
     tables = Tables(spark, folder)
-    checked = write_mart(insights.landing_check(tables.fetch_log, tables.api_pages), new_location(spark, "landing-check"))
-    refused = checked.where(~F.col("verdict").isin("empty", "complete"))
+    checked = write_mart(ingest.landing_check(tables.fetch_log, tables.api_pages), new_location(spark, "landing-check"))
+    refused = checked.where(~F.col("verdict").isin(*ingest.USABLE))
     aside = new_location(spark, "pages-set-aside")
     write_mart(tables.api_pages.join(refused.select("fetch_id", "verdict"), "fetch_id"), aside)
     for r in refused.groupBy("verdict").count().collect():

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB) for the jobs on arrivals, pages and the sources of load."""
 
-from loadwise.jobs.ingest_sql import STORED_SQL
+from loadwise.jobs.ingest_sql import LANDING_CHECK_SQL, STORED_SQL
 from loadwise.jobs.marts_sql import CATEGORY_CASE, STAGE_AZM_SQL, STAGE_EXERCISE_SQL, STAGE_STEPS_SQL, _tokyo, _ts
 
 ARRIVAL_DELAY_SQL = f"""
@@ -21,26 +21,6 @@ SELECT feed, CAST(days_late AS INTEGER), points, CASE WHEN days_late IS NOT NULL
 FROM late a
 """
 
-LANDING_CHECK_SQL = """
-WITH p AS (
-  SELECT *, CASE WHEN json_valid(body) THEN body END AS js FROM api_pages
-),
-q AS (
-  SELECT fetch_id, page_no, coalesce(json_type(js) = 'OBJECT' AND coalesce(json_type(js, '$.dataPoints'), 'ARRAY') = 'ARRAY', false) AS ok,
-    coalesce(json_array_length(js, '$.dataPoints'), 0) AS n, coalesce(json_extract_string(js, '$.nextPageToken'), '') <> '' AS more
-  FROM p
-),
-g AS (
-  SELECT fetch_id, count(*) AS pages, sum(CASE WHEN ok THEN n ELSE 0 END) AS points, bool_and(ok) AS ok,
-    list_sort(list(page_no)) = range(1, count(*) + 1) AND list(more ORDER BY page_no) = list_transform(range(1, count(*) + 1), lambda x: x < count(*)) AS whole
-  FROM q GROUP BY fetch_id
-)
-SELECT fetch_id, subject_id, feed, day, coalesce(pages, 0), CAST(coalesce(points, 0) AS BIGINT),
-  CASE WHEN pages IS NULL THEN 'no_pages' WHEN NOT ok THEN 'unreadable' WHEN NOT whole THEN 'incomplete'
-    WHEN points = 0 THEN 'empty' ELSE 'complete' END
-FROM fetch_log LEFT JOIN g USING (fetch_id) WHERE http_status = 200
-"""
-
 LOAD_BY_ACTIVITY_SQL = f"""
 WITH z AS (SELECT row_number() OVER () AS id, * FROM ({STAGE_AZM_SQL}) WHERE start_time IS NOT NULL),
 e AS (

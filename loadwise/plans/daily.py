@@ -218,10 +218,10 @@ def daily_run(store: RawStore, warehouse: Warehouse, subjects: DataFrame, fetch_
     shared_root(store.spark)  # checkpoint() below writes to the shared folder
     # Parse the pages once: the touched dates, the rewritten partitions and the
     # apply step all read the same points.
-    landed = ingest.land_pages(api_pages).checkpoint()
+    landed = ingest.stage_points(api_pages)
     before = {feed: store.feed(feed).drop("feed") for feed in FEEDS}
     after = ingest.apply_batch(before, fetch_log, api_pages, run_end, landed=landed)
-    touched = ingest.touched_dates(before, after.feeds, parts=ingest.batch_partitions(after))
+    touched = ingest.touched_dates(before, after.feeds, parts=after.parts)
     last = warehouse.newest(Warehouse.COMPLETE)
     build = warehouse.new_build()
     build.write(TOUCHED, touched.select("feed", "activity_date").distinct())

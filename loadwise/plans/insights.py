@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwise.functions.dates import local_date, to_instant
-from loadwise.functions.json_text import page_facts
 from loadwise.functions.numeric import ratio
 from loadwise.functions.payloads import FEEDS, parse_once, point_civil_date, point_start_date
 from loadwise.operators.dedup import keep_first
@@ -39,33 +38,6 @@ def arrival_delay(feeds: Mapping[str, DataFrame]) -> DataFrame:
     return counts.select("feed", "days_late", "points", F.when(F.col("days_late").isNotNull(), so_far).alias("share_arrived"))
 
 
-def landing_check(fetch_log: DataFrame, api_pages: DataFrame) -> DataFrame:
-    """For each successful fetch, whether its pages are complete enough to replace stored days.
-
-    ``verdict`` is ``complete``, ``empty``, or the fault: ``no_pages``,
-    ``unreadable`` or ``incomplete`` (numbers or continuation tokens do not add up).
-    """
-    page = api_pages.select("fetch_id", "page_no", page_facts(F.col("body")).alias("page"))
-    # First by number: a fetch is complete when each number occurs once.
-    numbers = page.groupBy("fetch_id", "page_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.sum("page.points").alias("points"),
-        F.count_if(~F.col("page.readable")).alias("unreadable"), F.count_if(~F.col("page.continued")).alias("ends"),
-    )
-    fetches = numbers.groupBy("fetch_id").agg(
-        F.sum("copies").alias("pages"), F.sum("points").alias("points"), F.sum("unreadable").alias("unreadable"),
-        (F.count(F.lit(1)) == F.sum("copies")).alias("once"), F.min("page_no").alias("lowest"), F.max("page_no").alias("highest"),
-        ((F.sum("ends") == 1) & (F.max_by("ends", "page_no") == 1)).alias("ended"),
-    )
-    in_order = F.col("once") & (F.col("lowest") == 1) & (F.col("highest") == F.col("pages")) & F.col("ended")
-    verdict = (
-        F.when(F.col("pages").isNull(), "no_pages").when(F.col("unreadable") > 0, "unreadable")
-        .when(~in_order, "incomplete").when(F.col("points") == 0, "empty").otherwise("complete")
-    )
-    return fetch_log.where(F.col("http_status") == 200).join(fetches, "fetch_id", "left").select(
-        "fetch_id", "subject_id", "feed", "day", F.coalesce("pages", F.lit(0).cast("bigint")).alias("pages"),
-        F.coalesce("points", F.lit(0).cast("bigint")).alias("points"), verdict.alias("verdict"))
-
-
 def load_by_activity(stg_azm: DataFrame, stg_exercise: DataFrame) -> DataFrame:
     """Daily load per category of the session in which it arose; NULL for the rest of the day.
 

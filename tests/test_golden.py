@@ -144,19 +144,54 @@ def test_ingest_window():
         ingest.ingest_window("2026-03-02", lookback_days=-1)
 
 
-def test_an_unreadable_page_keeps_the_stored_day(spark):
-    # Made-up rows: subject 1 gets a cut-off page, subject 2 an empty day.
-    log = spark.createDataFrame(
-        [(1, 1, "steps", date(2026, 4, 9), 1, 200), (2, 2, "steps", date(2026, 4, 9), 1, 200)],
-        "fetch_id bigint, subject_id bigint, feed string, day date, attempt int, http_status int")
-    pages = spark.createDataFrame(
-        [(1, 1, 1, "steps", date(2026, 4, 9), '{"dataPoints":[{"name":"a","steps":{"cou'), (2, 2, 2, "steps", date(2026, 4, 9), '{"dataPoints":[]}')],
-        "page_id bigint, fetch_id bigint, subject_id bigint, feed string, day date, body string")
-    stored = spark.createDataFrame([(1, "old", "{}", date(2026, 4, 9)), (2, "old", "{}", date(2026, 4, 9))], RAW + ", civil_date date")
-    none = stored.limit(0)
-    result = ingest.apply_batch({"steps": stored, "exercise": none, "active_zone_minutes": none}, log, pages, "2026-04-10")
-    assert [r.subject_id for r in result.feeds.collect()] == [1]
-    assert {r.subject_id: r.action for r in result.outcomes.collect()} == {1: "fail", 2: "replace"}
+FETCHED_PAGES = "page_id bigint, fetch_id bigint, subject_id bigint, feed string, day date, page_no int, body string"
+LOG = "fetch_id bigint, subject_id bigint, feed string, day date, attempt int, http_status int"
+STORED = RAW + ", civil_date date"
+DAY = date(2026, 4, 9)
+
+
+def one_fetch_each(spark, bodies):
+    """A successful steps fetch of one day per subject; ``bodies`` lists each subject's numbered pages."""
+    log = spark.createDataFrame([(i, i, "steps", DAY, 1, 200) for i in bodies], LOG)
+    pages = [(10 * i + k, i, i, "steps", DAY, no, body) for i, numbered in bodies.items() for k, (no, body) in enumerate(numbered)]
+    return log, spark.createDataFrame(pages, FETCHED_PAGES)
+
+
+def applied(spark, stored, log, pages, **options):
+    none = spark.createDataFrame([], STORED)
+    return ingest.apply_batch({"steps": stored, "exercise": none, "active_zone_minutes": none}, log, pages, "2026-04-10", **options)
+
+
+def test_only_whole_fetches_replace_the_stored_day(spark):
+    # Made-up pages: cut off, none at all, first or last one missing, text after the object, no JSON; then two sound ones.
+    more, last = '{"dataPoints":[{"name":"new"}],"nextPageToken":"t"}', '{"dataPoints":[{"name":"new"}]}'
+    bodies = {1: [(1, '{"dataPoints":[{"name":"a","steps":{"cou')], 2: [], 3: [(2, last)], 4: [(1, more)], 5: [(1, last + " x")], 6: [(1, None)],
+              7: [(1, '{"dataPoints":[]}')], 8: [(1, more), (2, last)]}
+    log, pages = one_fetch_each(spark, bodies)
+    stored = spark.createDataFrame([(i, "old", "{}", DAY) for i in bodies], STORED)
+    result = applied(spark, stored, log, pages)
+    assert sorted((r.subject_id, r.name) for r in result.feeds.collect()) == [(i, "old") for i in range(1, 7)] + [(8, "new")] * 2
+    assert {r.subject_id: r.action for r in result.outcomes.collect()} == {i: "replace" if i > 6 else "fail" for i in bodies}
+
+
+def test_applying_a_batch_again_changes_nothing(spark):
+    # Made-up points without a date, or on another one than was fetched; one of them comes twice.
+    def point(name, day=None):
+        date_part = f',"civilStartTime":{{"date":{{"year":2026,"month":4,"day":{day}}}}}' if day else ""
+        return f'{{"name":"{name}","steps":{{"interval":{{"startTime":"x"{date_part}}}}}}}'
+    points = [point("undated"), point("undated"), point("other day", 2), point("same day", 9)]
+    log, pages = one_fetch_each(spark, {1: [(1, f'{{"dataPoints":[{",".join(points)}]}}')]})
+    stored = spark.createDataFrame([(1, "kept", "{}", None), (1, "kept", "{}", date(2026, 4, 2)), (2, "undated", points[0], None)], STORED)
+    once = applied(spark, stored, log, pages).feeds.where("feed = 'steps'").drop("feed")
+    twice = applied(spark, once, log, pages).feeds
+    names = ["kept", "kept", "other day", "same day", "undated", "undated", "undated"]
+    assert sorted(r.name for r in once.collect()) == sorted(r.name for r in twice.collect()) == names
+
+
+def test_a_given_start_excuses_no_stale_day(spark):
+    log = spark.createDataFrame([(1, 1, "steps", date(2026, 4, 8), 1, 403), (2, 1, "steps", DAY, 1, 200)], LOG)
+    by_day = {r.day: r.action for r in ingest.fetch_outcomes(log, "2026-04-10", explicit_start=True).collect()}
+    assert by_day == {date(2026, 4, 8): "fail", DAY: "replace"}
 
 
 def test_fetch_outcomes(spark):
