@@ -21,8 +21,9 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-# Decimal type that order_free_sum adds in: 26 integer and 12 fractional digits.
+# Values below the limit are added as decimals with 12 fractional digits; a million million of them fit in one sum.
 EXACT_SUM_TYPE = "decimal(38,12)"
+EXACT_BELOW = 1e14
 
 
 def order_free_sum(x: Column) -> Column:
@@ -32,11 +33,11 @@ def order_free_sum(x: Column) -> Column:
     last bits with the partitioning or shuffle order, and two builds of the
     same data would no longer compare equal. Each value is rounded to 12
     decimals and added exactly as a decimal; the total is cast back to double.
-    If a value does not fit (NaN, infinite or beyond 1e26) or the total
-    overflows, the plain double sum is returned instead. NULLs are skipped; a
-    sum over only NULLs is NULL.
+    NaN, infinite values and those of ``EXACT_BELOW`` or more are summed as
+    doubles beside the others and added at the end. NULLs are skipped; a sum
+    over only NULLs is NULL.
     """
-    exact = x.try_cast(EXACT_SUM_TYPE)
-    total = F.try_sum(exact)
-    fits = F.count(x) == F.count(exact)
-    return F.when(fits & total.isNotNull(), total.cast("double")).otherwise(F.sum(x))
+    small = F.abs(x) < EXACT_BELOW
+    exact = F.sum(F.when(small, x).cast(EXACT_SUM_TYPE)).cast("double")
+    large = F.sum(F.when(~small, x))
+    return F.coalesce(exact + large, exact, large)

@@ -7,9 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwise.jobs import AS_OF
 from loadwise.jobs.ingest import REQUIRED_DAY, RUN_END, apply_to_store, batch_after, feeds_by_name, load_raw_store
 from loadwise.plans.build import ALL_MARTS, DAILY_MARTS, DerivedMarts, MartSet
 from loadwise.plans.daily import Warehouse, build_all, daily_run
+from loadwise.plans.dashboard import build_dashboard, rows_per_subject
 from loadwise.session import new_location
 from loadwise.sources.marts_io import read_back, refresh_range, write_mart
 from loadwise.sources.tables import Tables
@@ -50,6 +52,16 @@ def export_marts_job(spark: SparkSession, folder: str, out: str | None = None) -
     return total
 
 
+def dashboard_build_job(spark: SparkSession, folder: str, as_of: date = AS_OF, out: str | None = None) -> DataFrame:
+    """Build all marts and every dashboard page's table, and return how many rows each subject has on each page.
+
+    With ``out``, the tables take the place of those built there before, all at once.
+    """
+    tables = Tables(spark, folder)
+    pages = build_dashboard(MartSet.from_tables(tables), tables.subjects, Warehouse(spark, out or new_location(spark, "dashboard")), as_of)
+    return rows_per_subject(pages, tables.subjects)
+
+
 def daily_refresh_job(spark: SparkSession, folder: str, run_end=RUN_END, expected_date=REQUIRED_DAY) -> DataFrame:
     """The daily run over marts already built from the given raw feeds; returns the ratio mart after it."""
     tables = Tables(spark, folder)

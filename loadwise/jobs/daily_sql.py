@@ -2,6 +2,7 @@
 
 from loadwise.jobs.ingest_sql import over_batch
 from loadwise.jobs.marts_sql import ACWR_DAILY_SQL, MART_SQL, STEPS_DAILY_SQL
+from loadwise.jobs.reports_sql import REPORT_SQL
 
 REFRESH_MART_RANGE_SQL = f"""
 SELECT * FROM ({STEPS_DAILY_SQL}) WHERE activity_date IS NULL OR activity_date NOT BETWEEN DATE '2026-02-20' AND DATE '2026-02-28'
@@ -16,8 +17,21 @@ EXPORT_MARTS_SQL = "\nUNION ALL\n".join(
 
 DAILY_REFRESH_SQL = over_batch(ACWR_DAILY_SQL)
 
+PAGES = (
+    "week_kpi", "week_load", "daily_categorized_grid", "daily_load_grid", "acwr_in_week", "daily_table", "kpi_compare",
+    "dow_exercise", "dow_load", "dow_acwr", "acwr_recent", "acwr_chart_bounds", "load_recent", "daily_exercise_recent",
+    "exercise_weekly", "exercise_monthly", "steps_recent", "steps_weekly", "strength_streak", "strength_last30",
+    "strength_weekly_recent", "strength_daily_recent",
+)
+
+DASHBOARD_BUILD_SQL = " UNION ALL ".join(
+    f"SELECT s.subject_id, '{name}' AS report, count(q.subject_id) AS row_count FROM subjects s "
+    f"LEFT JOIN ({(MART_SQL | REPORT_SQL)[name]}) q ON q.subject_id = s.subject_id GROUP BY s.subject_id"
+    for name in PAGES)
+
 DAILY_SQL = {
     "refresh_mart_range": REFRESH_MART_RANGE_SQL,
     "export_marts": EXPORT_MARTS_SQL,
     "daily_refresh": DAILY_REFRESH_SQL,
+    "dashboard_build": DASHBOARD_BUILD_SQL,
 }

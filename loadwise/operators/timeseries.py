@@ -43,9 +43,9 @@ def densify(facts: DataFrame, cal: DataFrame, keys: Sequence[str], on: str,
     cal_rows = cal.select(*keys, on, F.lit(True).alias("_in_calendar"),
                           *[F.lit(None).cast(facts.schema[m].dataType).alias(m) for m in measures])
     fact_rows = facts.select(*keys, on, F.lit(False).alias("_in_calendar"), *measures)
+    both = cal_rows.unionByName(fact_rows)
     merged = (
-        cal_rows.unionByName(fact_rows)
-        .repartition(*keys)
+        (both.repartition(*keys) if keys else both)
         .groupBy(*keys, on)
         .agg(F.max("_in_calendar").alias("_in_calendar"), *[F.max(m).alias(m) for m in measures])
         .where("_in_calendar")

@@ -133,10 +133,14 @@ def register_views(marts: MartSet, prefix: str = "") -> list[str]:
 
 
 class DerivedMarts(MartSet):
-    """The five derived marts over daily marts that are given (for example read from storage)."""
+    """Marts over the five daily marts, which are given (for example read from storage).
 
-    def __init__(self, daily: dict[str, DataFrame], subjects: DataFrame | None = None,
+    Derived marts are computed from them, unless they are given, too.
+    """
+
+    def __init__(self, given: dict[str, DataFrame], subjects: DataFrame | None = None,
                  keys: Sequence[str] = SUBJECT, tz: str = DEFAULT_TZ):
         super().__init__(None, None, None, subjects, keys, tz)
-        for name in DAILY_MARTS:
-            self.__dict__[name] = daily[name]
+        if missing := set(DAILY_MARTS) - set(given):
+            raise ValueError(f"daily marts not given: {sorted(missing)}")
+        self.__dict__.update(given)

@@ -168,14 +168,19 @@ def store_marts(store: RawStore, subjects: DataFrame) -> MartSet:
     return MartSet(feeds["exercise"], feeds["steps"], feeds["active_zone_minutes"], subjects)
 
 
-def build_all(store: RawStore, subjects: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Full build, published: daily marts from the raw feeds, derived marts from the stored daily marts."""
-    build = warehouse.new_build()
-    fresh = store_marts(store, subjects).persist_staging()
+def write_marts(build: Build, fresh: MartSet, subjects: DataFrame) -> dict[str, DataFrame]:
+    """Write daily marts from the raw feeds, then derived marts from the stored daily marts; returns all ten as stored."""
+    fresh.persist_staging()
     daily = {name: build.write(name, fresh.mart(name)) for name in DAILY_MARTS}
     fresh.unpersist_staging()
     derived = DerivedMarts(daily, subjects)
-    marts = {**daily, **{name: build.write(name, derived.mart(name)) for name in DERIVED_MARTS}}
+    return {**daily, **{name: build.write(name, derived.mart(name)) for name in DERIVED_MARTS}}
+
+
+def build_all(store: RawStore, subjects: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Full build of the ten marts, published."""
+    build = warehouse.new_build()
+    marts = write_marts(build, store_marts(store, subjects), subjects)
     build.mark(Warehouse.COMPLETE)
     build.mark(Warehouse.PUBLISHED)
     return marts

@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 import pytest
 from pyspark.sql import functions as F
 
+from loadwise.functions.numeric import order_free_sum
 from loadwise.functions.json_text import array_element_texts, describe_page
 from loadwise.operators import quality as q
 from loadwise.plans import ingest, insights, marts, reports, staging
@@ -29,6 +30,25 @@ def test_ratio_warms_up_for_28_days(spark):
     assert (day28.acute_7d, day28.chronic_28d, day28.acwr) == (20.0, 12.5, 1.6)
 
 
+def test_marts_of_one_person_need_no_key(spark):
+    days = [(D0 + timedelta(days=i), 10 + i) for i in range(30)]
+    load = spark.createDataFrame(days, "activity_date date, load bigint")
+    steps, ex = (spark.createDataFrame([(1, D0)], schema).drop("subject_id") for schema in ("subject_id bigint, activity_date date",) * 2)
+    alone = marts.acwr_daily(load, steps, ex, keys=[]).orderBy("d").collect()
+    assert [tuple(r) for r in alone] == [tuple(r)[1:] for r in sorted(acwr_of(spark, enumerate(x for _, x in days)).values(), key=lambda r: r.d)]
+    strength = spark.createDataFrame([(D0, 3, 90, 5.0, 1)], "activity_date date, session_count bigint, duration_minutes bigint, calories_kcal double, active_zone_minutes bigint")
+    assert [(r.sessions, r.meets_target) for r in marts.strength_weekly(strength, ex, keys=[]).collect()] == [(3, True)]
+
+
+@pytest.mark.parametrize("values,total", [
+    ([0.1] * 10, 1.0), ([1e26, 0.1, 0.2, 0.3], 1e26), ([float("nan"), 1.0], float("nan")), ([float("inf"), 1.0], float("inf")),
+    ([None, None], None), ([None, 2.5], 2.5), ([-1e15, 1e15, 0.1, 0.2], 0.3), ([9e13] * 20, 1.8e15),
+])
+def test_sums_do_not_depend_on_order(spark, values, total):
+    rows = spark.createDataFrame([(x,) for x in values], "x double")
+    assert repr(rows.agg(order_free_sum(F.col("x"))).first()[0]) == repr(total)
+
+
 def test_missing_load_is_zero_and_calendar_spans_all_marts(spark):
     rows = acwr_of(spark, [(0, 28)], steps_days=[28])
     assert len(rows) == 29

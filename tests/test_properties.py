@@ -3,10 +3,12 @@
 from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_spark
+from loadwise.jobs import AS_OF
 from loadwise.jobs.ingest import RUN_END, REQUIRED_DAY, load_raw_store, apply_to_store
 from loadwise.operators import quality as q
 from loadwise.plans.build import ALL_MARTS, MartSet
 from loadwise.plans.daily import Warehouse, build_all, daily_run, store_marts
+from loadwise.plans.dashboard import build_dashboard, page_path, rows_per_subject
 from loadwise.session import new_location
 from loadwise.sources.tables import SCHEMAS, Tables
 
@@ -145,3 +147,14 @@ def test_rows_without_a_stored_start_date_are_still_found(spark):
         "subject_id bigint, name string, raw string, start_date date")
     found = sorted(r.subject_id for r in rows_starting_on(rows, "steps", [day]).collect())
     assert found == [1, 2]
+
+
+def test_a_second_dashboard_leaves_nothing_of_the_first(spark, data_root):
+    t, out = Tables(spark, f"{data_root}/sf0.001"), new_location(spark, "dashboard")
+    warehouse = Warehouse(spark, out)
+    build_dashboard(MartSet.from_tables(t), t.subjects, warehouse, AS_OF)
+    some = t.subjects.limit(1)
+    counts = rows_per_subject(build_dashboard(MartSet.from_tables(t), some, warehouse, AS_OF), some)
+    assert counts.count() == 22
+    week = spark.read.parquet(page_path(Warehouse(spark, out).published(), "week_kpi"))
+    assert week.count() == 1 and t.subjects.count() > 1
