@@ -15,11 +15,13 @@ from __future__ import annotations
 import string
 import zlib
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwise.llm.shared import new_folder, stage, table
+from loadwise.sources.files import path_exists
 
 DIGESTS_PER_BUCKET = 2_000_000
 
@@ -40,7 +42,11 @@ def text_digest(text: Column) -> Column:
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """An index of (digest, keep_id) rows at `path`; `buckets` is fixed when the index is created."""
+    """An index of (digest, keep_id) rows at `path`.
+
+    The number of buckets is chosen when the index is created and kept beside its rows, so that every later
+    session reads all of them. `buckets` only counts for a new index.
+    """
 
     spark: SparkSession
     path: str
@@ -56,11 +62,18 @@ class DigestIndex:
     def name(self) -> str:
         return f"digest_index_{zlib.crc32(self.path.encode()):08x}"
 
+    @cached_property
+    def stored_buckets(self) -> int:
+        layout = f"{self.path}/_layout"  # readers of the rows skip names with an underscore
+        if not path_exists(self.spark, f"{layout}/_SUCCESS"):
+            self.spark.createDataFrame([(self.buckets,)], "buckets int").write.mode("overwrite").parquet(layout)
+        return self.spark.read.parquet(layout).first().buckets
+
     def open(self) -> DataFrame:
         """The index as a table that knows its buckets; created empty where there is none yet."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (digest STRING, keep_id BIGINT) USING parquet "
-            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{self.path}'"
+            f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.stored_buckets} BUCKETS LOCATION '{self.path}'"
         )
         return self.spark.table(self.name)
 
@@ -71,19 +84,19 @@ class DigestIndex:
             digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
             .join(known.hint("merge"), "digest", "left_anti")
         )
-        (fresh.repartition(self.buckets, "digest").write.mode("append").format("parquet")
-         .bucketBy(self.buckets, "digest").sortBy("digest").saveAsTable(self.name))
+        (fresh.repartition(self.stored_buckets, "digest").write.mode("append").format("parquet")
+         .bucketBy(self.stored_buckets, "digest").sortBy("digest").saveAsTable(self.name))
 
     def verdicts(self, digests: DataFrame) -> DataFrame:
         """For each row of a batch (doc_id, digest): keep_id, group_size in the batch, and kept.
 
-        The groups are staged and read as plain files, so that both sides of the last join are
-        shuffled and adaptive execution can split the rows of a text with very many copies.
+        The index is read through its buckets, so only the batch moves. The groups found are staged and
+        read as plain files, so that both sides of the last join are shuffled and adaptive execution can
+        split the rows of a text with very many copies.
         """
         self.spark.catalog.refreshTable(self.name)
-        stored = self.spark.read.schema("digest string, keep_id bigint").parquet(self.path)
         sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
-        groups = stage(sizes.join(stored, "digest"), "digest_groups")
+        groups = stage(sizes.join(self.open().hint("merge"), "digest"), "digest_groups")
         return digests.join(groups.hint("merge"), "digest").select(
             "doc_id", "keep_id", "group_size",
             F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),

@@ -163,3 +163,15 @@ def test_passages_with_a_replaced_phrase_or_an_edit_near_the_end(spark, make_doc
     assert {(2, 1), (4, 3), (5, 3)} <= set(got) and {i for i, _ in got} == {2, 4, 5}
     assert (got[2, 1].first_word, got[2, 1].n_words) == (0, 100)
     assert all(r.n_words >= 50 and r.similarity >= 0.8 for r in got.values())
+
+
+def test_a_reopened_index_knows_all_its_texts(spark, make_docs):
+    path = new_folder(spark, "reopened")
+    docs = make_docs([(i, f"text {i}") for i in range(400)])
+    exact_index.deduplicate(docs, exact_index.DigestIndex(spark, path, 20))
+    # Another session has no table of that name and does not know how many buckets there are.
+    spark.sql(f"DROP TABLE {exact_index.DigestIndex(spark, path).name}")
+    again = exact_index.DigestIndex(spark, path)
+    verdicts = exact_index.deduplicate(make_docs([(1000 + i, f"TEXT {i}") for i in range(500)]), again)
+    assert again.open().count() == 500
+    assert {r.doc_id: r.keep_id for r in verdicts.collect()} == {1000 + i: i if i < 400 else 1000 + i for i in range(500)}
