@@ -25,7 +25,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loadwise.llm.shared import pieces, stage, table, text_bytes
@@ -36,6 +36,7 @@ LONGEST = 4
 #: A phrase goes when a longer one has at least this share of its occurrences.
 COVERED_PERCENT = 80
 TOP = 2000
+PARTS = 100
 FILTER_BITS = 1 << 29
 BITS_PER_KEY = 16
 SLICE_BITS = 1 << 20
@@ -271,8 +272,14 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP) -> D
     phrases = frequent_phrases(docs, least)
     covered = F.coalesce("covering", F.lit(0)) * 100 >= F.col("a") * COVERED_PERCENT
     kept = weakest_cuts(phrases).join(covering_counts(phrases), ["lang", "phrase"], "left").where(~covered)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+
+    def order_in(*keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(F.desc("score"), F.desc("a"), "phrase")
+
+    # First the best of every hundredth part, so that one task need not sort all phrases of a language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(PARTS))
+    few = kept.withColumn("part", part).withColumn("rank", F.row_number().over(order_in("lang", "part"))).where(F.col("rank") <= top)
+    best = few.withColumn("rank", F.row_number().over(order_in("lang"))).where(F.col("rank") <= top)
     sizes = phrases.where("words = 0").select("lang", F.col("count").alias("n"))
     return best.join(sizes, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
