@@ -21,22 +21,31 @@ from loadwise.operators.dedup import keep_first
 PRIMARY_PLATFORM = "FITBIT"
 
 
-def stage_exercise(exercise_raw: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
-    """Newest version of each exercise point, with typed session columns.
+def newest_versions(exercise_raw: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """The raw text of each exercise point's newest version: ``keys, name, raw``.
 
     Per ``keys`` and point ``name`` (NULL names form one group) the row with the
     latest ``exercise.updateTime`` wins; rows without one lose and ties go to the
-    smallest raw text. Dedup runs before any date filter: an update can move a
-    session to another day.
+    smallest raw text.
     """
     keys = list(keys)
     updated = to_instant(F.get_json_object("raw", "$.exercise.updateTime"))
-    winners = keep_first(
+    return keep_first(
         exercise_raw.select(*keys, "name", "raw", updated.alias("update_time")),
         by=[*keys, "name"],
         order=[F.col("update_time").isNull(), -F.unix_micros("update_time"), "raw"],
         columns=["raw"],
     )
+
+
+def stage_exercise(exercise_raw: DataFrame, keys: Sequence[str] = SUBJECT) -> DataFrame:
+    """Newest version of each exercise point, with typed session columns.
+
+    Dedup (see :func:`newest_versions`) runs before any date filter: an update
+    can move a session to another day.
+    """
+    keys = list(keys)
+    winners = newest_versions(exercise_raw, keys)
     e = F.col("exercise")
     m = e["metricsSummary"]
     distance_mm = m["distanceMillimeters"].cast("double")
