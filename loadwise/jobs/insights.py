@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwise.functions.payloads import FEEDS
-from loadwise.plans import ingest, insights
+from loadwise.jobs import AS_OF
+from loadwise.plans import ingest, insights, patterns
 from loadwise.plans.build import MartSet
+from loadwise.plans.reports import report_weeks
 from loadwise.session import new_location
 from loadwise.sources.marts_io import write_mart
 from loadwise.sources.tables import Tables
@@ -54,3 +56,25 @@ def load_forecast_job(spark: SparkSession, folder: str, as_of: date = FORECAST_F
     """Expected load and workload ratio for the week after ``as_of``, from the points known by then."""
     tables = Tables(spark, folder)
     return insights.load_forecast(insights.known_by({feed: tables.raw(feed) for feed in FEEDS}, as_of).acwr_daily, as_of)
+
+
+def overlapping_sessions_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions recorded twice or at the same time, whose minutes the daily totals count twice."""
+    return patterns.overlapping_sessions(MartSet.from_tables(Tables(spark, folder)).stg_exercise)
+
+
+def overload_episodes_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each subject's stretches of overload and what caused them."""
+    m = MartSet.from_tables(Tables(spark, folder))
+    return patterns.overload_episodes(m.acwr_daily, insights.load_by_activity(m.stg_azm, m.stg_exercise))
+
+
+def activity_labels_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One label for all spellings of an activity name, so that a chart shows one series for them."""
+    return patterns.activity_labels(MartSet.from_tables(Tables(spark, folder)).stg_exercise)
+
+
+def cohort_standing_job(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """Where each subject stands among all active subjects in every report week."""
+    m = MartSet.from_tables(Tables(spark, folder))
+    return patterns.cohort_standing(m.exercise_daily, m.acwr_daily, m.steps_daily, [week for week, _ in report_weeks(as_of)])
