@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadwise.jobs import AS_OF
 from loadwise.jobs.ingest import REQUIRED_DAY, RUN_END, apply_to_store, batch_after, feeds_by_name, load_raw_store
 from loadwise.plans.build import ALL_MARTS, DAILY_MARTS, DerivedMarts, MartSet
+from loadwise.plans.changes import update_marts
 from loadwise.plans.daily import Warehouse, build_all, daily_run
 from loadwise.plans.dashboard import build_dashboard, rows_per_subject
 from loadwise.session import new_location
@@ -71,3 +72,12 @@ def daily_refresh_job(spark: SparkSession, folder: str, run_end=RUN_END, expecte
     report = daily_run(store, warehouse, tables.subjects, tables.fetch_log, tables.api_pages, run_end,
                        expected_date, apply_to_store)
     return report.marts["acwr_daily"]
+
+
+def mart_changes_job(spark: SparkSession, folder: str, run_end=RUN_END) -> DataFrame:
+    """Update marts built from the given raw feeds by the newest batch's changes, and count the changed rows per subject."""
+    tables = Tables(spark, folder)
+    store = load_raw_store(spark, folder)
+    warehouse = Warehouse(spark, new_location(spark, "warehouse"))
+    build_all(store, tables.subjects, warehouse)
+    return update_marts(store, warehouse, tables.subjects, tables.fetch_log, tables.api_pages, run_end, apply_to_store)

@@ -29,9 +29,23 @@ DASHBOARD_BUILD_SQL = " UNION ALL ".join(
     f"LEFT JOIN ({(MART_SQL | REPORT_SQL)[name]}) q ON q.subject_id = s.subject_id GROUP BY s.subject_id"
     for name in PAGES)
 
+MART_DAY = {
+    "exercise_daily": "activity_date", "exercise_daily_categorized": "activity_date", "steps_daily": "activity_date",
+    "load_daily": "activity_date", "strength_daily": "activity_date", "exercise_weekly": "week_start", "exercise_monthly": "month_start",
+    "acwr_daily": "d", "strength_weekly": "week_start", "strength_streak": "CAST(NULL AS DATE)",
+}
+
+MART_CHANGES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS mart, subject_id, count(*) FILTER (old) AS removed_rows, count(*) FILTER (NOT old) AS added_rows, min({day}) AS first_date
+FROM (
+  SELECT *, TRUE AS old FROM (({MART_SQL[name]}) EXCEPT ALL ({over_batch(MART_SQL[name])}))
+  UNION ALL SELECT *, FALSE FROM (({over_batch(MART_SQL[name])}) EXCEPT ALL ({MART_SQL[name]}))
+) GROUP BY subject_id""" for name, day in MART_DAY.items())
+
 DAILY_SQL = {
     "refresh_mart_range": REFRESH_MART_RANGE_SQL,
     "export_marts": EXPORT_MARTS_SQL,
     "daily_refresh": DAILY_REFRESH_SQL,
     "dashboard_build": DASHBOARD_BUILD_SQL,
+    "mart_changes": MART_CHANGES_SQL,
 }

@@ -93,13 +93,17 @@ class Warehouse:
     def published(self) -> Build:
         return self.newest(self.PUBLISHED)
 
+    def after_complete(self) -> list[Build]:
+        """Builds begun after the newest complete one: those of runs that stopped half-way, or of the current run."""
+        done = self._numbers(self.COMPLETE)[-1]
+        return [self._build(n) for n in self._numbers() if n > done]
+
     def dates_to_refresh(self) -> dict[str, list]:
         """Per feed, the dates touched since the newest complete build, runs that stopped half-way included."""
-        done = self._numbers(self.COMPLETE)[-1]
         dates: dict[str, set] = {feed: set() for feed in FEEDS}
-        for n in self._numbers():
-            touched = self._build(n).table_path(TOUCHED)
-            if n > done and path_exists(self.spark, f"{touched}/_SUCCESS"):
+        for build in self.after_complete():
+            touched = build.table_path(TOUCHED)
+            if path_exists(self.spark, f"{touched}/_SUCCESS"):
                 for r in self.spark.read.schema("feed string, activity_date date").parquet(touched).collect():
                     dates[r.feed].add(r.activity_date)
         return {feed: sorted(d for d in days if d is not None) for feed, days in dates.items()}

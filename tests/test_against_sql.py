@@ -13,7 +13,7 @@ from loadwise.jobs.reports_sql import REPORT_SQL
 
 SQL = {**MART_SQL, **REPORT_SQL, **INGEST_SQL, **QUALITY_SQL, **DAILY_SQL, **INSIGHT_SQL}
 MODULES = (marts, reports, ingest, quality, daily, insights)
-SLOW = {"daily_refresh", "apply_fetched_batch", "refresh_mart_range", "replace_civil_range", "purge_civil_range"}
+SLOW = {"daily_refresh", "mart_changes", "dashboard_build", "apply_fetched_batch", "refresh_mart_range", "replace_civil_range", "purge_civil_range"}
 
 
 def job(name):

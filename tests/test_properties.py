@@ -1,11 +1,13 @@
 """Laws the jobs must keep, checked on the smallest landed tables."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, rows_of_spark
 from loadwise.jobs import AS_OF
 from loadwise.jobs.ingest import RUN_END, REQUIRED_DAY, load_raw_store, apply_to_store
 from loadwise.operators import quality as q
+from loadwise.plans import changes
 from loadwise.plans.build import ALL_MARTS, MartSet
 from loadwise.plans.daily import Warehouse, build_all, daily_run, store_marts
 from loadwise.plans.dashboard import build_dashboard, page_path, rows_per_subject
@@ -158,3 +160,21 @@ def test_a_second_dashboard_leaves_nothing_of_the_first(spark, data_root):
     assert counts.count() == 22
     week = spark.read.parquet(page_path(Warehouse(spark, out).published(), "week_kpi"))
     assert week.count() == 1 and t.subjects.count() > 1
+
+
+def test_marts_updated_by_changes_equal_a_full_rebuild(spark, data_root, monkeypatch):
+    t = Tables(spark, f"{data_root}/odd")
+    store, warehouse = load_raw_store(spark, t.folder), Warehouse(spark, new_location(spark, "warehouse"))
+    build_all(store, t.subjects, warehouse)
+    update = (store, warehouse, t.subjects, t.fetch_log, t.api_pages, RUN_END)
+    # The first run stops once the raw rows have changed; the next one finds its subjects.
+    monkeypatch.setattr(changes, "store_marts", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+    with pytest.raises(RuntimeError, match="stopped"):
+        changes.update_marts(*update, apply_to_store)
+    monkeypatch.undo()
+    assert changes.update_marts(*update, apply_to_store).count() > 0
+    full = store_marts(store, t.subjects)
+    for name in ALL_MARTS:
+        want = full.mart(name)
+        assert_same(rows_of_spark(warehouse.published().read(name, want)), rows_of_spark(want))
+    assert changes.update_marts(*update, apply_to_store).count() == 0
