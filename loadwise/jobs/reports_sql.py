@@ -76,25 +76,24 @@ FROM subjects s CROSS JOIN {_DAYS} g
 LEFT JOIN ({ACWR_DAILY_SQL}) a ON a.subject_id = s.subject_id AND a.d = g.day
 """
 
+# A day's amounts as rows of (what, amount), from which each column picks its own.
 DAILY_TABLE_SQL = f"""
-WITH c AS ({EXERCISE_DAILY_CATEGORIZED_SQL}), a AS ({ACWR_DAILY_SQL}),
-piv AS (
-  SELECT c.subject_id, c.activity_date AS day, {_cat_sums(suffix='_min')}
-  FROM c WHERE c.activity_date BETWEEN {A} AND {A} + 6 GROUP BY c.subject_id, c.activity_date
-)
-SELECT s.subject_id, g.day,
-  ['日', '月', '火', '水', '木', '金', '土'][dayofweek(g.day) + 1] AS dow,
-  COALESCE(p.walk_min, 0) AS walk_min, COALESCE(p.power_walk_min, 0) AS power_walk_min,
-  COALESCE(p.strength_min, 0) AS strength_min, COALESCE(p.other_min, 0) AS other_min,
-  CAST(COALESCE(p.walk_min, 0) + COALESCE(p.power_walk_min, 0) + COALESCE(p.strength_min, 0) + COALESCE(p.other_min, 0) AS BIGINT) AS total_min,
-  CAST(COALESCE(a.load, 0) AS BIGINT) AS load, {_r("a.acwr")} AS acwr
-FROM subjects s CROSS JOIN {_DAYS} g
-LEFT JOIN piv p ON p.subject_id = s.subject_id AND p.day = g.day
-LEFT JOIN a ON a.subject_id = s.subject_id AND a.d = g.day
+WITH amounts AS (
+  SELECT subject_id, activity_date AS day, category AS what, duration_minutes AS amount FROM ({EXERCISE_DAILY_CATEGORIZED_SQL})
+  UNION ALL SELECT subject_id, d, 'load', load FROM ({ACWR_DAILY_SQL})
+),
+sums AS (SELECT subject_id, day, what, CAST(sum(amount) AS BIGINT) AS amount FROM amounts GROUP BY ALL),
+days AS (SELECT subject_id, {A} + CAST(k AS INTEGER) AS day FROM subjects, range(7) t(k))
+SELECT subject_id, day, substr('月火水木金土日', CAST(isodow(day) AS INTEGER), 1) AS dow,
+  coalesce(any_value(amount) FILTER (what = 'ウォーキング'), 0), coalesce(any_value(amount) FILTER (what = 'パワーウォーク'), 0),
+  coalesce(any_value(amount) FILTER (what = '筋トレ'), 0), coalesce(any_value(amount) FILTER (what = 'その他運動'), 0),
+  CAST(coalesce(sum(amount) FILTER (what <> 'load'), 0) AS BIGINT), coalesce(any_value(amount) FILTER (what = 'load'), 0),
+  (SELECT {_r("any_value(acwr)")} FROM ({ACWR_DAILY_SQL}) r WHERE r.subject_id = days.subject_id AND r.d = days.day)
+FROM days LEFT JOIN sums USING (subject_id, day) GROUP BY subject_id, day
 """
 
 DAILY_TABLE_WITH_TOTAL_SQL = f"""
-WITH t AS ({DAILY_TABLE_SQL})
+WITH t(subject_id, day, dow, walk_min, power_walk_min, strength_min, other_min, total_min, load, acwr) AS ({DAILY_TABLE_SQL})
 SELECT *, FALSE AS is_total FROM t
 UNION ALL
 SELECT subject_id, NULL, NULL, CAST(sum(walk_min) AS BIGINT), CAST(sum(power_walk_min) AS BIGINT),
