@@ -175,3 +175,23 @@ def test_a_reopened_index_knows_all_its_texts(spark, make_docs):
     verdicts = exact_index.deduplicate(make_docs([(1000 + i, f"TEXT {i}") for i in range(500)]), again)
     assert again.open().count() == 500
     assert {r.doc_id: r.keep_id for r in verdicts.collect()} == {1000 + i: i if i < 400 else 1000 + i for i in range(500)}
+
+
+def test_tree_windows_equal_a_plain_search():
+    random_ = random.Random(9)
+    values = np.array([0, *(random_.randrange(1, 9) for _ in range(200)), 0, *range(1, 60), 0, *range(60, 1, -1), 0], np.uint64)
+    before, after = compact_windows.tree_windows(values)
+    for i in np.flatnonzero(values):
+        assert before[i] == max(j for j in range(i) if values[j] <= values[i])
+        assert after[i] == min(j for j in range(i + 1, len(values)) if values[j] < values[i])
+
+
+def test_passages_in_a_large_group_of_copies_and_of_nothing(spark, make_docs, words):
+    base = words(0, 70)
+    rows = [(i, " ".join([*words(1000 * i + 1000, 20), *base, *words(1000 * i + 1500, 20)])) for i in range(200)]
+    # A repeated row, a text of one word over and over, and one that is far longer than all others.
+    rows += [rows[7], (900, "again " * 3000), (901, " ".join(words(10 ** 6, 200_000) + base))]
+    got = compact_windows.similar_passages(make_docs(rows)).collect()
+    assert sorted(r.doc_id for r in got) == [*range(1, 200), 901]
+    assert {(r.like_doc_id, r.n_words, r.similarity) for r in got} == {(0, 70, 1.0)}
+    assert compact_windows.similar_passages(make_docs([])).count() == 0
