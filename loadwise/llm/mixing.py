@@ -7,8 +7,8 @@ time. Blocks of a source are worked on apart; the at most two documents that eac
 undecided meet in later rounds, until the last two of a source are rounded and single documents are
 exchanged to meet the words nearly exactly.
 
-Rules for odd rows: a null text has no words and is never taken. A null source is a source of its own,
-ordered last. Every row is a document of its own, also where a doc_id repeats. The choice depends on
+Rules for odd rows: a null text has no words. It gets copies like any other document of its source, which add
+nothing to the words taken. A null source is a source of its own, ordered last. Every row is a document of its own, also where a doc_id repeats. The choice depends on
 ids and sizes only, so reruns agree.
 """
 
