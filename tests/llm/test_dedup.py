@@ -154,6 +154,19 @@ def test_passages_behind_frequent_lines_and_in_a_chain(spark, make_docs, words):
     assert got <= brute and {i for i, _ in got} == {i for i, _ in brute} == {*range(101, 120, 2), *range(51, 56)}
 
 
+def test_passages_whose_line_other_documents_have_too(spark, make_docs, words):
+    rows, expected = [], set()
+    for group, between in [*((k, 1) for k in range(30)), *((k, 50) for k in range(30, 40))]:
+        line, rest = words(10 ** 6 + 100 * group, 44), words(10 ** 6 + 100 * group + 50, 6)
+        # The line is too short for a passage. Only the second and the last document have all fifty words.
+        for k in range(between + 3):
+            own = words(10000 * group + 100 * k, 20), words(10000 * group + 100 * k + 50, 20)
+            rows.append((100 * group + k, " ".join([*own[0], *line, *(rest if k in (1, between + 2) else []), *own[1]])))
+        expected.add((100 * group + between + 2, 100 * group + 1))
+    got = {(r.doc_id, r.like_doc_id) for r in compact_windows.similar_passages(make_docs(rows)).collect()}
+    assert got == expected
+
+
 def test_passages_with_a_replaced_phrase_or_an_edit_near_the_end(spark, make_docs, words):
     long, short = words(0, 100), words(1000, 52)
     rows = [(1, " ".join(long)), (2, " ".join([*long[:47], *words(5000, 6), *long[53:]])),
